@@ -110,3 +110,10 @@ WITH gp AS (""" + GAME_PLATFORMS_SQL + """)
 SELECT id, pos, platform_name FROM gp
 WHERE platform_name IS NULL OR platform_name NOT IN (SELECT platform_name FROM platform_names)
 """
+
+CATALOG_REVIEW_COVERAGE_SQL = """
+WITH s AS (""" + SUPPORTED_PLATFORMS_SQL + """),
+p AS (SELECT DISTINCT trim(name) AS game, platform FROM s),
+c AS (SELECT game, platform, count(*) AS n FROM review_index GROUP BY ALL)
+SELECT p.game, p.platform, coalesce(c.n, 0)::BIGINT AS n_reviews FROM p LEFT JOIN c USING (game, platform)
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bombsight.functions.dates import parse_site_date
-from bombsight.functions.text import clean_text, col_, is_blank, letter_tokens, score_tokens
+from bombsight.functions.text import clean_text, is_blank, letter_tokens, score_tokens
 from bombsight.functions.wordlists import (
     COMPOUND_ALPHA,
     NEGATION_FACTOR,
@@ -37,15 +37,14 @@ ENRICHED_COLUMNS = [
 
 # --- language -------------------------------------------------------------
 
-def language_vote(review: Column, markers: dict[str, list[str]]) -> Column:
-    """Marker-word vote: the code with most marker hits, ties to the smallest.
+def language_vote(tokens: Column, markers: dict[str, list[str]]) -> Column:
+    """Marker-word vote over ``letter_tokens``: most hits wins, ties to the smallest code.
 
     Hits count every token (repeats included) equal to one of the code's
     marker words.  No hit at all gives ``NC``.
     """
     if not markers:
         return F.lit(UNDECIDED)
-    tokens = letter_tokens(review)
 
     def hits(words: list[str]) -> Column:
         return F.size(F.filter(tokens, lambda t: t.isin(words)))
@@ -64,7 +63,10 @@ def marker_table(language_markers: DataFrame) -> dict[str, list[str]]:
 
 def detect_language(reviews: DataFrame, language_markers: DataFrame, review_col: str = "review") -> DataFrame:
     """Add ``language`` from the marker-word vote over ``review_col``."""
-    return reviews.withColumn("language", language_vote(F.col(review_col), marker_table(language_markers)))
+    staged = reviews.withColumn("_letter_tokens", letter_tokens(F.col(review_col)))
+    return staged.withColumn("language", language_vote(F.col("_letter_tokens"), marker_table(language_markers))).drop(
+        "_letter_tokens"
+    )
 
 
 # --- lexicon --------------------------------------------------------------
@@ -84,13 +86,14 @@ def _is_negator(t: Column) -> Column:
     return t.isNotNull() & (t.isin(NEGATORS) | t.endswith("n't"))
 
 
-def compound_score(review: Column, lexicon: dict[str, float]) -> Column:
+def compound_score(tokens: Column, lexicon: dict[str, float]) -> Column:
     """Lexicon polarity with negation, normalised to [-1, 1] and rounded to 4 places.
 
-    Each token found in the lexicon adds its weight, times the negation factor
-    when one of the three tokens before it negates.  ``s / sqrt(s*s + 15)``.
+    ``tokens`` must be a staged column of ``score_tokens`` (the look-back
+    inside the lambda reads it per token).  Each token found in the lexicon
+    adds its weight, times the negation factor when one of the three tokens
+    before it negates.  ``s / sqrt(s*s + 15)``.
     """
-    tokens = score_tokens(review)
     if lexicon:
         terms = sorted(lexicon)
         weights = F.map_from_arrays(
@@ -109,16 +112,18 @@ def compound_score(review: Column, lexicon: dict[str, float]) -> Column:
     return F.round(s / F.sqrt(s * s + F.lit(COMPOUND_ALPHA)), 4)
 
 
-def sentiment_compound(review: Column, language: Column, lexicon: dict[str, float]) -> Column:
+def sentiment_compound(review: Column, language: Column, tokens: Column, lexicon: dict[str, float]) -> Column:
     """Compound score for English, non-blank reviews; null otherwise."""
     scorable = language.eqNullSafe(F.lit("en")) & ~is_blank(review)
-    return F.when(scorable, compound_score(review, lexicon))
+    return F.when(scorable, compound_score(tokens, lexicon))
 
 
 def score_sentiment(reviews: DataFrame, lexicon: DataFrame, review_col: str = "review", language_col: str = "language") -> DataFrame:
     """Add ``compound`` using a merged lexicon table (see ``merge_lexicon``)."""
     weights = weight_map(lexicon)
-    return reviews.withColumn("compound", sentiment_compound(F.col(review_col), F.col(language_col), weights))
+    staged = reviews.withColumn("_score_tokens", score_tokens(F.col(review_col)))
+    compound = sentiment_compound(F.col(review_col), F.col(language_col), F.col("_score_tokens"), weights)
+    return staged.withColumn("compound", compound).drop("_score_tokens")
 
 
 # --- labels ---------------------------------------------------------------
@@ -165,19 +170,6 @@ class Enricher:
         self.markers = marker_table(language_markers)
         self.lexicon = weight_map(merge_lexicon(lexicon_base, lexicon_overrides))
 
-    def columns(self, review: Column, rating: Column, date_text: Column) -> dict[str, Column]:
-        language = language_vote(review, self.markers)
-        compound = sentiment_compound(review, language, self.lexicon)
-        sentiment = sentiment_label(language, review, compound)
-        return {
-            "date": parse_site_date(date_text),
-            "language": language,
-            "sentiment": sentiment,
-            "validity": validity_flag(sentiment, rating),
-            "review": clean_text(review),
-            "compound": compound,
-        }
-
     def enrich(self, raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """Raw reviews (``date`` as text) to enriched reviews.
 
@@ -190,8 +182,12 @@ class Enricher:
             *keep,
             F.col("date").alias("_date_text"),
             F.col("review").alias("_raw_review"),
-        ).withColumn("language", language_vote(F.col("_raw_review"), self.markers))
-        staged = staged.withColumn("compound", sentiment_compound(F.col("_raw_review"), F.col("language"), self.lexicon))
+            letter_tokens(F.col("review")).alias("_letter_tokens"),
+            score_tokens(F.col("review")).alias("_score_tokens"),
+        ).withColumn("language", language_vote(F.col("_letter_tokens"), self.markers))
+        staged = staged.withColumn(
+            "compound", sentiment_compound(F.col("_raw_review"), F.col("language"), F.col("_score_tokens"), self.lexicon)
+        )
         staged = staged.withColumn("sentiment", sentiment_label(F.col("language"), F.col("_raw_review"), F.col("compound")))
         out = staged.select(
             *keep,
@@ -209,3 +205,9 @@ def enrich_reviews(raw: DataFrame, language_markers: DataFrame, lexicon_base: Da
     """Decoded raw reviews to enriched reviews in the stored column order."""
     out = Enricher(language_markers, lexicon_base, lexicon_overrides).enrich(raw)
     return out.select(*ENRICHED_COLUMNS)
+
+
+MERGE_LEXICON_SQL = """
+SELECT term, valence FROM lexicon_base WHERE term NOT IN (SELECT term FROM lexicon_overrides)
+UNION ALL SELECT term, valence FROM lexicon_overrides
+"""

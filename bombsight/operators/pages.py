@@ -155,3 +155,27 @@ def review_counts(pages: DataFrame) -> DataFrame:
     reviews = extract_reviews(review_blocks(pages))
     latest = only_latest(reviews, pages)
     return latest.groupBy("game", "platform").agg(F.count(F.lit(1)).alias("n_reviews"))
+
+
+def collect_reviews(targets: DataFrame, pages: DataFrame) -> DataFrame:
+    """Reviews of every target (``game, platform, reviews_url``), as the collector reads them.
+
+    Page 0 (latest fetch) gives the page count; pages ``0 .. last_page - 1``
+    are read from their latest fetch, skipping any that were never stored.
+    Only blocks with a rating become reviews.
+    """
+    latest = only_latest(pages.where(F.col("kind") == REVIEWS).select("page_id", "kind", "page", "url", "html", "fetched_at"), pages)
+    first_urls = targets.select("game", "platform", F.concat("reviews_url", F.lit("?page=0")).alias("url"), "reviews_url")
+    firsts = latest.join(first_urls.select("url"), "url", "left_semi")
+    counts = page_counts(firsts.withColumn("game", F.lit(None).cast("string")).withColumn("platform", F.lit(None).cast("string")))
+    count_by_url = counts.join(firsts.select("page_id", "url"), "page_id").select("url", "last_page")
+    plan = first_urls.join(count_by_url, "url").where(F.col("last_page") >= 1).select(
+        "game", "platform", "reviews_url", F.explode(F.sequence(F.lit(0), F.col("last_page") - 1)).alias("page")
+    ).select("game", "platform", F.col("page").cast("int").alias("page"),
+             F.concat("reviews_url", F.lit("?page="), F.col("page").cast("string")).alias("url"))
+    planned_pages = latest.select("page_id", "url", "html").join(plan, "url")
+    blocks = review_blocks(planned_pages.select(
+        "page_id", F.lit(REVIEWS).alias("kind"), "game", "platform", "page", "html"))
+    return extract_reviews(blocks).where(F.col("rating").isNotNull()).join(
+        blocks.select("page_id", "page").distinct(), "page_id"
+    ).select("game", "platform", "page", "pos", "name", "date", "rating", "review")

@@ -141,27 +141,23 @@ def bomb_cause_terms(reviews: DataFrame, stop_words: DataFrame, k: int = 10, rul
     return _contrast(rows, ["game"], "_bomb", "_other", k, ("n_bomb", "n_other", "share_gap"))
 
 
-def _terms_sql(source: str = "review_index") -> str:
-    """DuckDB expression text for the analysed terms of ``source`` rows."""
-    return (
-        "list_filter(regexp_extract_all(lower(coalesce(review, '')), '\\p{L}+'), "
-        "t -> NOT list_contains((SELECT list(word) FROM stop_words), t))"
-    )
-
+STOPS_SQL = "(SELECT coalesce(list(DISTINCT word), []) AS stops FROM stop_words)"
+TERMS_SQL = "list_filter(regexp_extract_all(lower(coalesce(review, '')), '\\p{L}+'), lambda t: NOT list_contains(stops, t))"
 
-ANALYZE_TERMS_SQL = f"SELECT review_id, {_terms_sql()} AS terms FROM review_index"
+ANALYZE_TERMS_SQL = f"SELECT review_id, {TERMS_SQL} AS terms FROM review_index, {STOPS_SQL} s"
 
 TOP_TERMS_SQL = f"""
-WITH t AS (SELECT game, unnest(list_distinct({_terms_sql()})) AS term FROM review_index),
+WITH t AS (SELECT game, unnest(list_distinct({TERMS_SQL})) AS term FROM review_index, {STOPS_SQL} s),
 c AS (SELECT game, term, count(*)::BIGINT AS n_reviews FROM t GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY game ORDER BY n_reviews DESC, term) AS rank FROM c)
 SELECT game, term, n_reviews, rank::INTEGER AS rank FROM r WHERE rank <= 10
 """
 
 SEARCH_REVIEWS_SQL = f"""
-SELECT * FROM review_index
+SELECT review_id, game, name, platform, rating, date, language, sentiment, validity, review, compound
+FROM review_index, {STOPS_SQL} s
 WHERE platform IN ('pc') AND validity IN ('normal', 'troll')
-  AND list_has_any({_terms_sql()}, ['crash', 'refund'])
+  AND list_has_any({TERMS_SQL}, ['crash', 'refund'])
 """
 
 WORD_COUNT_SQL = """

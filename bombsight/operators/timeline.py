@@ -208,3 +208,38 @@ p AS (
 SELECT game, date, n_reviews, n_low, n_troll, avg_rating, n_prior FROM p
 WHERE n_reviews >= 20 AND 10 * n_low >= 6 * n_reviews AND 7 * n_reviews >= 3 * n_prior
 """
+
+PLATFORM_BOMB_SPLIT_SQL = """
+WITH b AS (""" + DETECT_REVIEW_BOMBS_SQL + """),
+p AS (SELECT game, date, platform, count(*)::BIGINT AS n_reviews, count_if(rating < 3)::BIGINT AS n_low
+      FROM review_index WHERE date IS NOT NULL GROUP BY ALL)
+SELECT p.game, p.date, p.platform, p.n_reviews, p.n_low,
+       CASE WHEN b.n_low > 0 THEN (p.n_low / b.n_low)::DOUBLE END AS share_low
+FROM p JOIN b USING (game, date)
+"""
+
+RATING_RELIABILITY_SQL = """
+WITH b AS (""" + DETECT_REVIEW_BOMBS_SQL + """),
+r AS (SELECT r.*, (b.game IS NOT NULL AND r.rating < 3) AS bomb_low
+      FROM review_index r LEFT JOIN b ON r.game = b.game AND r.date = b.date)
+SELECT game, count(*)::BIGINT AS n_reviews,
+       CASE WHEN count_if(validity <> 'NIE') > 0
+            THEN (count_if(validity = 'troll') / count_if(validity <> 'NIE'))::DOUBLE END AS troll_share,
+       avg(rating)::DOUBLE AS avg_rating,
+       avg(rating) FILTER (WHERE validity IS DISTINCT FROM 'troll' AND NOT bomb_low)::DOUBLE AS adjusted_rating
+FROM r GROUP BY game
+"""
+
+BOMB_REPORT_SQL = """
+WITH b AS (""" + DETECT_REVIEW_BOMBS_SQL + """),
+rr AS (""" + RATING_RELIABILITY_SQL + """),
+g AS (SELECT game, count(*)::BIGINT AS n_flagged_days, min(date) AS first_flagged,
+             arg_min(date, (-n_low, date)) AS worst_day, max(n_low)::BIGINT AS worst_n_low,
+             sum(n_low)::BIGINT AS bomb_low_reviews FROM b GROUP BY game)
+SELECT g.*, rr.avg_rating, rr.adjusted_rating FROM g JOIN rr USING (game)
+"""
+
+LAUNCH_SLICE_SQL = """
+WITH f AS (SELECT game, min(date) AS first FROM review_index GROUP BY game)
+SELECT r.* FROM review_index r JOIN f USING (game) WHERE r.date >= f.first AND r.date <= f.first
+"""

@@ -14,14 +14,17 @@ from pyspark.sql import types as T
 
 from bombsight.functions.dates import parse_site_date
 from bombsight.functions.text import clean_text as clean_text_expr
+from bombsight.functions.text import strip as strip_name
 from bombsight.operators import breakdown as BD
+from bombsight.operators import brigades as BR
+from bombsight.operators import profiles as LP
 from bombsight.operators import catalog as CA
 from bombsight.operators import details as DT
 from bombsight.operators import enrich as E
 from bombsight.operators import pages as PG
 from bombsight.operators import terms as TM
 from bombsight.operators import timeline as TL
-from bombsight.session import new_run_dir
+from bombsight.session import checkpoint_root, new_run_dir
 from bombsight.sources import messages as M
 from bombsight.sources import review_table as RT
 from bombsight.sources.tables import (
@@ -329,3 +332,99 @@ def publish_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review messages of every extracted review with a rating."""
     reviews = PG.extract_reviews(PG.review_blocks(game_pages(spark, data_dir))).where(F.col("rating").isNotNull())
     return M.publish_reviews(reviews).select("page_id", "pos", "value")
+
+
+# --- the review table ---------------------------------------------------------
+
+def _new_table(spark: SparkSession, label: str) -> tuple[str, str]:
+    run = new_run_dir(spark, label)
+    name = "reviews_" + run.rstrip("/").rsplit("-", 1)[-1]
+    return name, f"{run}/table"
+
+
+def write_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the stored reviews as one batch to a new table partitioned by game."""
+    path = new_run_dir(spark, "write-reviews") + "/reviews"
+    RT.write_reviews(review_index(spark, data_dir), path)
+    return RT.read_reviews(spark, path)
+
+
+def ensure_review_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the table twice around one append: the second create is a no-op."""
+    table, path = _new_table(spark, "ensure-review-table")
+    RT.ensure_review_table(spark, table, path)
+    RT.append_to_table(spark, review_index(spark, data_dir), table)
+    RT.ensure_review_table(spark, table, path)
+    return spark.table(table).select(*REVIEW_COLUMNS)
+
+
+def purge_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a table, purge it, and read it back: no rows, same schema."""
+    table, path = _new_table(spark, "purge-reviews")
+    RT.ensure_review_table(spark, table, path)
+    RT.append_to_table(spark, review_index(spark, data_dir), table)
+    RT.purge_reviews(spark, table)
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*REVIEW_COLUMNS)
+
+
+def merge_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the enriched topic into the stored reviews; write the merged version."""
+    fresh = E.enrich_reviews(_decoded(spark, data_dir), *_word_tables(spark, data_dir))
+    merged = RT.merge_reviews(review_index(spark, data_dir), fresh)
+    path = new_run_dir(spark, "merge-reviews") + "/reviews"
+    RT.write_reviews(merged, path)
+    return RT.read_reviews(spark, path)
+
+
+# --- pages to reviews ---------------------------------------------------------------
+
+COLLECTED_COLUMNS = ["game", "platform", "page", "pos", "name", "date", "rating", "review"]
+
+
+def collect_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collector as one job: catalog -> URLs -> stored pages -> review messages."""
+    pages = game_pages(spark, data_dir)
+    supported = CA.supported_platforms(catalog_games(spark, data_dir), _platform_names(spark, data_dir))
+    urls = CA.game_urls(supported).join(supported.select("id", "pos", "name"), ["id", "pos"])
+    targets = urls.select(strip_name("name").alias("game"), "platform", "reviews_url").distinct()
+    reviews = PG.collect_reviews(targets, pages)
+    run = new_run_dir(spark, "collect-reviews")
+    M.publish_reviews(reviews).select("value").write.mode("append").text(f"{run}/topic")
+    return reviews.select(*COLLECTED_COLUMNS)
+
+
+def enrich_page_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews of the latest stored pages, enriched and appended to the review table."""
+    pages = game_pages(spark, data_dir)
+    extracted = PG.only_latest(PG.extract_reviews(PG.review_blocks(pages)), pages).where(F.col("rating").isNotNull())
+    extracted = extracted.withColumn(
+        "review_id", M.review_identity(F.col("game"), F.col("name"), F.col("date"), F.col("rating"), F.col("review"), F.col("platform"))
+    )
+    enriched = _enricher(spark, data_dir).enrich(extracted, keep=["page_id", "pos", "review_id", "game", "platform", "name", "rating"])
+    run = new_run_dir(spark, "enrich-page-reviews")
+    enriched.write.mode("append").parquet(f"{run}/page_reviews")
+    back = spark.read.parquet(f"{run}/page_reviews")
+    RT.write_reviews(back.select(*REVIEW_COLUMNS), f"{run}/reviews")
+    return back.select("page_id", "pos", "game", "platform", "name", "rating", "date", "language", "sentiment",
+                       "validity", "review", "compound")
+
+
+# --- brigades and language profiles --------------------------------------------------
+
+def brigade_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return BR.brigade_accounts(review_index(spark, data_dir), min_reviews=2)
+
+
+def brigade_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return BR.brigade_components(review_index(spark, data_dir))
+
+
+def train_language_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LP.train_language_profiles(review_index(spark, data_dir), read_table(spark, data_dir, "language_markers"))
+
+
+def detect_language_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    profiles = LP.train_language_profiles(review_index(spark, data_dir), read_table(spark, data_dir, "language_markers"))
+    return LP.detect_language_profiles(_decoded(spark, data_dir), profiles).select("msg_offset", "language", "distance")
