@@ -13,11 +13,11 @@ truncated ``<br`` swallowing a ``</span>``) cannot shift the matching of divs.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bombsight.functions.plan import fence
+
 # One token: a comment (to its end or the end of input), a whole script
 # element, or a start or end tag.
 TOKEN_RE = (
@@ -201,14 +201,8 @@ def decode_entities(text: Column) -> Column:
 
 
 def settle(df, label: str):
-    """Fence parsed columns off from the optimizer with a row-count metric.
-
-    Predicates on parsed fields would otherwise be pushed below the
-    projections that compute them, copying the whole token expression into
-    every reference.  The observed count also reports how many rows each
-    parsing stage produced.
-    """
-    return df.observe(f"{label}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
+    """Fence parsed page columns off from predicate pushdown (see ``plan.fence``)."""
+    return fence(df, label)
 
 
 def strip_inert(fragment: Column) -> Column:

@@ -70,7 +70,9 @@ def connected_names(edges: DataFrame, max_rounds: int = 100, checkpoint_every: i
 
 def brigade_components(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
     """Every linked name with its component (smallest name) and component size."""
-    labels = connected_names(bomb_edges(reviews, rule))
+    # The edge list is small (bomb reviews only); cut its lineage once so the
+    # rounds of label propagation do not recompute the bomb detection.
+    labels = connected_names(bomb_edges(reviews, rule).checkpoint())
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("name", "component", "component_size")
 

@@ -176,6 +176,6 @@ def collect_reviews(targets: DataFrame, pages: DataFrame) -> DataFrame:
     planned_pages = latest.select("page_id", "url", "html").join(plan, "url")
     blocks = review_blocks(planned_pages.select(
         "page_id", F.lit(REVIEWS).alias("kind"), "game", "platform", "page", "html"))
-    return extract_reviews(blocks).where(F.col("rating").isNotNull()).join(
-        blocks.select("page_id", "page").distinct(), "page_id"
-    ).select("game", "platform", "page", "pos", "name", "date", "rating", "review")
+    return _block_fields(blocks).where(F.col("rating").isNotNull()).select(
+        "game", "platform", "page", "pos", "name", "date", "rating", "review"
+    )

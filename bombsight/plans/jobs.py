@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from bombsight.functions.dates import parse_site_date
 from bombsight.functions.text import clean_text as clean_text_expr
+from bombsight.functions.plan import spread
 from bombsight.functions.text import strip as strip_name
 from bombsight.operators import breakdown as BD
 from bombsight.operators import brigades as BR
@@ -422,9 +423,9 @@ def brigade_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_language_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LP.train_language_profiles(review_index(spark, data_dir), read_table(spark, data_dir, "language_markers"))
+    return LP.train_language_profiles(spread(review_index(spark, data_dir)), read_table(spark, data_dir, "language_markers"))
 
 
 def detect_language_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    profiles = LP.train_language_profiles(review_index(spark, data_dir), read_table(spark, data_dir, "language_markers"))
+    profiles = LP.train_language_profiles(spread(review_index(spark, data_dir)), read_table(spark, data_dir, "language_markers"))
     return LP.detect_language_profiles(_decoded(spark, data_dir), profiles).select("msg_offset", "language", "distance")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bombsight.functions.plan import fence
+
 RAW_COLUMNS = ["msg_offset", "review_id", "game", "name", "date", "rating", "review", "platform"]
 QUARANTINE_COLUMNS = ["msg_offset", "msg_ts", "value", "reason"]
 UNKNOWN_GAME = "unknown"
@@ -38,7 +40,8 @@ def review_identity(game: Column, name: Column, date: Column, rating: Column, re
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Add ``reason`` (null when the message decodes) and the decoded fields."""
-    v = F.try_parse_json(F.col("value"))
+    staged = messages.select("msg_offset", "msg_ts", "value", F.try_parse_json(F.col("value")).alias("_v"))
+    v = F.col("_v")
     doc_type = F.schema_of_variant(v)
     rating_type = F.schema_of_variant(F.try_variant_get(v, "$.rating", "variant"))
     date_type = F.schema_of_variant(F.try_variant_get(v, "$.date", "variant"))
@@ -54,7 +57,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         return F.try_variant_get(v, f"$.{field}", "string")
 
     game = F.coalesce(text("game"), F.lit(UNKNOWN_GAME))
-    return messages.select(
+    classified = staged.select(
         "msg_offset",
         "msg_ts",
         "value",
@@ -66,6 +69,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         text("review").alias("review"),
         text("platform").alias("platform"),
     )
+    return fence(classified, "classified_messages")
 
 
 def decode_reviews(messages: DataFrame) -> DataFrame:

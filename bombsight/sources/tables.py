@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from bombsight.functions.plan import spread
+
 # Enriched review as stored in the review table.
 REVIEW_SCHEMA = T.StructType(
     [
@@ -77,11 +79,13 @@ def review_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "review_messages").select("msg_offset", "msg_ts", "value")
+    """The topic's messages, spread over the cores for JSON parsing."""
+    return spread(read_table(spark, data_dir, "review_messages").select("msg_offset", "msg_ts", "value"))
 
 
 def game_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "game_pages").select(*[f.name for f in PAGE_SCHEMA.fields])
+    """Stored pages, spread over the cores for HTML parsing."""
+    return spread(read_table(spark, data_dir, "game_pages").select(*[f.name for f in PAGE_SCHEMA.fields]))
 
 
 def catalog_games(spark: SparkSession, data_dir: str) -> DataFrame:

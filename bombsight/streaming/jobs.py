@@ -19,6 +19,7 @@ from bombsight.operators import terms as TM
 from bombsight.operators import timeline as TL
 from bombsight.session import new_run_dir
 from bombsight.sources import messages as M
+from bombsight.sources import review_table as RT
 from bombsight.sources.tables import MESSAGE_SCHEMA, read_table
 from bombsight.streaming import sinks as SK
 from bombsight.streaming import sources as SR
@@ -79,6 +80,7 @@ def start_enrichment(spark: SparkSession, messages: DataFrame, enricher: E.Enric
                      available_now: bool = True):
     """Start the two sinks of stream enrichment: reviews (by game) and quarantine."""
     enriched = enricher.enrich(M.decode_reviews(messages)).select(*E.ENRICHED_COLUMNS)
+    enriched = RT.distribute_by_partition(enriched, "game")
     reviews = SK.append_files(enriched, f"{run}/reviews", f"{run}/checkpoint-reviews", ["game"], available_now)
     rejects = SK.append_files(M.quarantine_messages(messages), f"{run}/quarantine", f"{run}/checkpoint-quarantine",
                               None, available_now)
