@@ -130,6 +130,16 @@ def bomb_days_from_messages_job(spark: SparkSession, data_dir: str) -> DataFrame
     return TL.detect_review_bombs(enriched)
 
 
+def bomb_timeline_from_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game-day of the topic with its previous-week volume and bomb flag.
+
+    The whole timeline behind the headline answer: flagged rows are exactly
+    the rows of ``bomb_days_from_messages``.
+    """
+    enriched = _enrich_and_store(spark, data_dir, "bomb-timeline")[0]
+    return TL.flag_days(TL.daily_timeline(enriched))
+
+
 # --- timeline and bombs -----------------------------------------------------
 
 def daily_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
