@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bombsight.operators.timeline import DEFAULT_RULE, BombRule, bomb_rows
+from bombsight.operators.timeline import DEFAULT_RULE, BombRule, bomb_rows, flagged_days
 
 
 def brigade_accounts(reviews: DataFrame, min_reviews: int = 2, rule: BombRule = DEFAULT_RULE) -> DataFrame:
@@ -33,7 +33,7 @@ def brigade_accounts(reviews: DataFrame, min_reviews: int = 2, rule: BombRule =
 def bomb_edges(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
     """Distinct (name, day) edges of bomb reviews, where the day has 2+ names."""
     edges = (
-        bomb_rows(reviews, rule)
+        bomb_rows(reviews, rule, flagged_days(reviews, rule, materialize=True))
         .where("is_bomb")
         .select("name", F.concat_ws("\u0000", "game", F.col("date").cast("string")).alias("day"))
         .distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bombsight.functions.text import letter_tokens, space_split
 from bombsight.functions.wordlists import word_set
 from bombsight.operators.ranking import top_k_per_group
-from bombsight.operators.timeline import DEFAULT_RULE, BombRule, bomb_rows
+from bombsight.operators.timeline import DEFAULT_RULE, BombRule, bomb_rows, flagged_days
 
 
 def terms_expr(review: Column | str, stop_words: list[str]) -> Column:
@@ -133,9 +133,9 @@ def term_sentiment_contrast(reviews: DataFrame, stop_words: DataFrame, k: int =
 
 def bomb_cause_terms(reviews: DataFrame, stop_words: DataFrame, k: int = 10, rule: BombRule = DEFAULT_RULE) -> DataFrame:
     """Per bombed game, terms over-represented in its bomb-day low ratings."""
-    tagged = bomb_rows(reviews, rule)
-    bombed_games = tagged.where("is_bomb").select("game").distinct()
-    rows = with_terms(tagged.join(bombed_games, "game", "left_semi"), stop_words).select(
+    days = flagged_days(reviews, rule, materialize=True)
+    tagged = bomb_rows(reviews, rule, days)
+    rows = with_terms(tagged.join(days.select("game").distinct(), "game", "left_semi"), stop_words).select(
         "game", F.col("is_bomb").alias("_bomb"), (~F.col("is_bomb")).alias("_other"), "terms"
     )
     return _contrast(rows, ["game"], "_bomb", "_other", k, ("n_bomb", "n_other", "share_gap"))

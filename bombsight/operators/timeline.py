@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bombsight.operators.enrich import LOW_RATING_BELOW, TROLL
+from bombsight.session import checkpoint_root
 
 TIMELINE_COLUMNS = ["game", "date", "n_reviews", "n_low", "n_troll", "avg_rating"]
 BOMB_COLUMNS = TIMELINE_COLUMNS + ["n_prior"]
@@ -172,13 +173,24 @@ def platform_bomb_split(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> Da
     )
 
 
-def bomb_rows(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
+def flagged_days(reviews: DataFrame, rule: BombRule = DEFAULT_RULE, materialize: bool = False) -> DataFrame:
+    """``(game, date)`` of the flagged days; with ``materialize`` the small
+    result is checkpointed so jobs that read it several times detect once."""
+    days = detect_review_bombs(reviews, rule).select("game", "date")
+    if materialize:
+        checkpoint_root(reviews.sparkSession)
+        days = days.checkpoint()
+    return days
+
+
+def bomb_rows(reviews: DataFrame, rule: BombRule = DEFAULT_RULE, days: DataFrame | None = None) -> DataFrame:
     """Review rows with ``is_bomb``: rated below 3 on a flagged game-day.
 
     The flagged days are a small table (a few rows per bombed game); the join
     lets adaptive execution broadcast it once its real size is known.
     """
-    flagged = detect_review_bombs(reviews, rule).select("game", "date", F.lit(True).alias("_on_flagged_day"))
+    days = days if days is not None else flagged_days(reviews, rule)
+    flagged = days.select("game", "date", F.lit(True).alias("_on_flagged_day"))
     tagged = reviews.join(flagged, ["game", "date"], "left")
     return tagged.withColumn("is_bomb", F.coalesce(F.col("_on_flagged_day"), F.lit(False)) & F.coalesce(_is_low(), F.lit(False))).drop("_on_flagged_day")
 
