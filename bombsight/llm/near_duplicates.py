@@ -10,7 +10,8 @@ Documents are linked when their sets of five-word shingles overlap by a given sh
 3. Within a band's bucket the sketches estimate the similarity, corrected for registers
    that agree by chance.  First only the links of a maximum spanning forest are confirmed on
    the full sets, which joins a group of copies with as many tests as it has members.  Then
-   every pair of a bucket that is still in different groups and looks close enough is tested.
+   documents that still look close to one of another group are compared where they share
+   one of their rarest shingles, as any two above the threshold must.
 4. Groups are connected components of the confirmed links.
 
 Large buckets are split into blocks, so no group of copies meets in one task.
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +39,7 @@ CHANCE = 0.18 / 2**MANTISSA_BITS
 #: Estimates this many standard errors below the threshold are still tested on the full sets.
 MARGIN = 4.5
 BLOCK = 1_000
+FILTER_WORDS = 1 << 17
 
 _RNG = np.random.Generator(np.random.PCG64(4242))
 _XORS = _RNG.integers(0, 1 << 63, REGISTERS, dtype=np.uint64)
@@ -173,26 +175,31 @@ def _likely(cut: float):
     return link
 
 
-def _across(cut: float):
-    """Per block of (bucket, block, class_id, group, side, sketch), all close pairs of different groups.
+def _across(cut: float, pairs: bool):
+    """Per block of (bucket, block, class_id, group, side, sketch), close pairs of different groups.
 
-    Rows of side 0 are compared with those of side 1, rows of side 2 with all.
+    Rows of side 0 are compared with those of side 1, rows of side 2 with all.  Without
+    ``pairs`` only the classes that occur in one are returned.
     """
 
     def search(ids: np.ndarray, groups: np.ndarray, sides: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        pairs = [np.zeros((0, 2), np.int64)]
+        found, close = [np.zeros((0, 2), np.int64)], np.zeros(len(ids), bool)
         for i in np.flatnonzero(sides != 1):
             rest = np.flatnonzero((sides > 0) & (groups != groups[i]))
             near = rest[estimates(rows[i], rows[rest]) >= cut] if rest.size else rest
-            pairs.append(np.column_stack([np.full(len(near), ids[i]), ids[near]]))
-        return np.concatenate(pairs)
+            if pairs:
+                found.append(np.column_stack([np.full(len(near), ids[i]), ids[near]]))
+            elif near.size:
+                close[near] = close[i] = True
+        return np.concatenate(found) if pairs else np.column_stack([ids[close]] * 2)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _pairs(
+        for batch in _pairs(
             search(ids, groups, sides, _registers(own))
             for _, _, ids, groups, sides, own in _blocks(batches, 2)
             if len(ids) > 1 and (groups != groups[0]).any()
-        )
+        ):
+            yield batch if pairs else pa.RecordBatch.from_arrays([batch.column(0)], names=["class_id"])
 
     return link
 
@@ -259,19 +266,21 @@ def find_near_duplicates(docs: DataFrame, folder: str, percent: int = 85) -> Dat
     # the texts of all classes that a test can need, read once
     ends = likely.select(F.col("a").alias("class_id")).union(likely.select("b"))
     needed = ends.union(members.where(F.col("members") > BLOCK).select("class_id")).distinct()
-    texts = docs.join(needed, docs["doc_id"] == needed["class_id"]).select("class_id", "text")
+    texts = _maybe_in(docs, needed).join(needed, F.col("doc_id") == F.col("class_id")).select("class_id", "text")
     texts = stored(texts.dropDuplicates(["class_id", "text"]), "texts")
     links = stored(_confirm(likely, texts, percent), "links")
     groups = connected_components(links, f"{folder}/groups")
 
-    # pairs of a bucket that are still in different groups
-    placed = (
-        members.join(texts.select("class_id").distinct(), "class_id")
-        .join(groups, F.col("class_id") == F.col("node"), "left")
-        .select("bucket", "class_id", "head", F.coalesce("component", "class_id").alias("group"))
-    )
-    more = _in_blocks(_split_buckets(stored(placed, "placed")).join(sketches, "class_id"), "class_id", "group", "side", "sketch")
-    more = more.mapInArrow(_across(cut), "a long, b long").distinct().join(likely, ["a", "b"], "left_anti")
+    # documents that look close to one of another group, and the pairs of them that can reach the threshold
+    def regrouped(rows: DataFrame, name: str) -> DataFrame:
+        placed = rows.join(groups, F.col("class_id") == F.col("node"), "left")
+        placed = stored(placed.select("bucket", "class_id", F.coalesce("component", "class_id").alias("group")), name)
+        return _in_blocks(_split_buckets(placed).join(sketches, "class_id"), "class_id", "group", "side", "sketch")
+
+    apart = regrouped(members.join(texts.select("class_id").distinct(), "class_id").select("bucket", "class_id"), "placed")
+    close = stored(apart.mapInArrow(_across(cut, pairs=False), "class_id long").distinct(), "close")
+    rare = regrouped(_rare_shingles(texts.join(close, "class_id", "left_semi"), percent), "rare-placed")
+    more = rare.mapInArrow(_across(cut, pairs=True), "a long, b long").distinct().join(likely, ["a", "b"], "left_anti")
     found = stored(_confirm(stored(more, "more"), texts, percent), "more-links")
     if not found.isEmpty():
         groups = connected_components(links.union(found), f"{folder}/all-groups")
@@ -289,6 +298,52 @@ def find_near_duplicates(docs: DataFrame, folder: str, percent: int = 85) -> Dat
     )
 
 
+def _maybe_in(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    """``docs`` without most of the rows whose id is not needed, before their texts are shuffled.
+
+    A bitmap of hashed ids is broadcast, as at most FILTER_WORDS rows of 64 bits.  With far
+    more ids than bits it lets everything pass, which costs time but no result.
+    """
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(64 * FILTER_WORDS))
+
+    bit = place("class_id")
+    bits = needed.groupBy((bit / 64).cast("int").alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(class_id), {64 * FILTER_WORDS}) % 64 as int))")).alias("bits")
+    )
+    marked = docs.withColumn("place", place("doc_id")).join(F.broadcast(bits), (F.col("place") / 64).cast("int") == F.col("word"))
+    return marked.where(F.getbit("bits", (F.col("place") % 64).cast("int")) == 1).select(*docs.columns)
+
+
+def _rare_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """(bucket, class_id) for the rarest shingles of each text, those that another text has too.
+
+    Two sets that reach the threshold share one of the n - ceil(n * percent / 100) + 1 shingles
+    that come first in any common order of all shingles.  With the rarest first, texts that
+    merely share a passage with many others meet nowhere.
+    """
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in slices(batch.column(1)):
+                sets = shingle_sets(part)
+                own = batch.column(0).slice(at, len(part)).to_numpy()
+                sizes = np.diff(sets.bounds)
+                checks = np.add.reduceat(np.append(sets.hashes, np.uint64(0)), sets.bounds[:-1])
+                columns = [np.repeat(c, sizes) for c in (own, checks.view(np.int64), sizes)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (*columns, sets.hashes.view(np.int64))], names=["class_id", "set_sum", "n", "bucket"]
+                )
+                at += len(part)
+
+    rows = texts.select("class_id", "text").mapInArrow(spell, "class_id long, set_sum long, n long, bucket long")
+    seen = rows.groupBy("bucket").agg(F.count("*").alias("texts"))
+    order = Window.partitionBy("class_id", "set_sum").orderBy("texts", "bucket")  # one text at a time
+    first = rows.join(seen, "bucket").withColumn("rank", F.row_number().over(order))
+    return first.where(f"rank <= n - ceil(n * {percent} / 100) + 1 and texts > 1").select("bucket", "class_id").distinct()
+
+
 def _in_blocks(dealt: DataFrame, *columns: str) -> DataFrame:
     """The rows of each (bucket, block) together, in one task."""
     return dealt.select("bucket", "block", *columns).repartition("bucket", "block").sortWithinPartitions("bucket", "block")
@@ -302,7 +357,7 @@ def _split_buckets(placed: DataFrame) -> DataFrame:
     block for each pair of an own and another slot and for each pair of other slots.  So a
     large group of copies goes out once for every thousand members outside of it.
     """
-    heads = placed.where("class_id = head").select("bucket", F.col("group").alias("main"))
+    heads = placed.groupBy("bucket").agg(F.min_by("group", "class_id").alias("main"))
     marked = placed.join(heads, "bucket").withColumn("inside", F.col("group") == F.col("main"))
     sizes = marked.groupBy("bucket").agg(
         F.count_if("inside").alias("own"), F.count_if(~F.col("inside")).alias("rest")
