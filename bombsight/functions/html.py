@@ -13,28 +13,29 @@ truncated ``<br`` swallowing a ``</span>``) cannot shift the matching of divs.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bombsight.functions.plan import fence
 
+# The attributes of a tag up to its end; a ">" in a quoted value does not end it.
+TAG_REST = r"""(?:[^>"']++|"[^"]*"|'[^']*'|["'])*+>"""
+
 # One token: a comment (to its end or the end of input), a whole script
 # element, or a start or end tag.
 TOKEN_RE = (
     r"(?is)<!--.*?(?:-->|\z)"
     r"|<script\b[^>]*>.*?(?:</script\s*>|\z)"
-    r"|</?[a-z][a-z0-9]*\b[^>]*>"
+    r"|</?[a-z][a-z0-9]*\b" + TAG_REST
 )
 INERT_RE = r"(?is)<!--.*?(?:-->|\z)|<script\b[^>]*>.*?(?:</script\s*>|\z)"
 TAG_NAME_RE = r"^</?([A-Za-z][A-Za-z0-9]*)"
 CLASS_ATTR_RE = r"""(?is)\sclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
 
 # Named character references decoded in element text.
-NAMED_ENTITIES = {
-    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " ",
-    "copy": "©", "reg": "®", "hellip": "…", "ndash": "–", "mdash": "—",
-    "lsquo": "‘", "rsquo": "’", "ldquo": "“", "rdquo": "”", "eacute": "é",
-}
+NAMED_ENTITIES = {"apos": "'"} | {name: chr(code) for name, code in name2codepoint.items()} | {"nbsp": " "}
 ENTITY_RE = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
 
 
@@ -46,7 +47,7 @@ def token_pattern(only: tuple[str, ...] | None = None) -> str:
     if not only:
         return TOKEN_RE
     names = "|".join(only)
-    return r"(?is)<!--.*?(?:-->|\z)|<script\b[^>]*>.*?(?:</script\s*>|\z)|</?(?:" + names + r")\b[^>]*>"
+    return r"(?is)<!--.*?(?:-->|\z)|<script\b[^>]*>.*?(?:</script\s*>|\z)|</?(?:" + names + r")\b" + TAG_REST
 
 
 def tokens(fragment: Column, tracks: tuple[str, ...] = TRACKED_TAGS, only_tracked: bool = False) -> Column:
@@ -212,4 +213,4 @@ def strip_inert(fragment: Column) -> Column:
 
 def text_of(markup: Column) -> Column:
     """Element text: tags removed, entities decoded, nothing trimmed."""
-    return decode_entities(F.regexp_replace(strip_inert(markup), r"(?s)<[^>]*>", ""))
+    return decode_entities(F.regexp_replace(strip_inert(markup), r"(?s)<[/!]?[A-Za-z]" + TAG_REST, ""))

@@ -2,9 +2,8 @@
 
 A bomb review is a rating below 3 on a flagged game-day.  Accounts are linked
 when they bombed the same game-day.  Instead of emitting every pair of
-reviewers of a day (quadratic in a hot day), components are found on the
-bipartite graph reviewer <-> game-day by iterated minimum-label propagation,
-which only ever moves one row per edge per round.
+reviewers of a day (quadratic in a hot day), each is linked to the day's first
+reviewer, and the groups are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -12,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bombsight.functions.components import connected_components
 from bombsight.operators.timeline import DEFAULT_RULE, BombRule, bomb_rows, flagged_days
+from bombsight.session import new_run_dir
 
 
 def brigade_accounts(reviews: DataFrame, min_reviews: int = 2, rule: BombRule = DEFAULT_RULE) -> DataFrame:
@@ -42,36 +43,19 @@ def bomb_edges(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
     return edges.join(linked_days, "day", "left_semi")
 
 
-def connected_names(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
+def connected_names(edges: DataFrame) -> DataFrame:
     """``name, component`` with the smallest name of each connected component.
 
-    Each round moves labels name -> day (minimum over the day's names) and
-    day -> name (minimum over the name's days) until no label changes.  The
-    lineage is cut with ``checkpoint`` so long chains stay cheap and survive
-    lost executors.
+    Every name is linked to the smallest name of each of its days, one link per edge.
     """
-    labels = edges.select("name").distinct().withColumn("component", F.col("name"))
-    for i in range(max_rounds):
-        day_min = edges.join(labels, "name").groupBy("day").agg(F.min("component").alias("day_label"))
-        proposed = edges.join(day_min, "day").groupBy("name").agg(F.min("day_label").alias("proposal"))
-        updated = labels.join(proposed, "name", "left").select(
-            "name", F.least("component", F.coalesce("proposal", "component")).alias("component")
-        )
-        if (i + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), "name").where(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+    first = edges.groupBy("day").agg(F.min("name").alias("b"))
+    links = edges.join(first, "day").select(F.col("name").alias("a"), "b")
+    found = connected_components(links, new_run_dir(edges.sparkSession, "brigades"))
+    return found.withColumnRenamed("node", "name")
 
 
 def brigade_components(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
     """Every linked name with its component (smallest name) and component size."""
-    # The edge list is small (bomb reviews only); cut its lineage once so the
-    # rounds of label propagation do not recompute the bomb detection.
     labels = connected_names(bomb_edges(reviews, rule).checkpoint())
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("name", "component", "component_size")

@@ -145,7 +145,7 @@ def validity_flag(sentiment: Column, rating: Column) -> Column:
         F.when(sentiment == NOT_ENGLISH, F.lit(NOT_ENGLISH))
         .when((sentiment == POSITIVE) & (rating < LOW_RATING_BELOW), F.lit(TROLL))
         .when((sentiment == NEGATIVE) & (rating > HIGH_RATING_ABOVE), F.lit(TROLL))
-        .when(sentiment.isNotNull(), F.lit(NORMAL))
+        .otherwise(F.lit(NORMAL))
     )
 
 

@@ -17,7 +17,7 @@ from bombsight.functions.text import strip
 REVIEWS, DETAILS = "reviews", "details"
 BLOCK_COLUMNS = ["page_id", "game", "platform", "page", "pos", "block"]
 EXTRACTED_COLUMNS = ["page_id", "pos", "game", "platform", "name", "date", "rating", "review"]
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 NO_GRADE, BAD_GRADE, NO_DATE = "no_grade", "bad_grade", "no_date"
 

@@ -39,15 +39,23 @@ def review_identity(game: Column, name: Column, date: Column, rating: Column, re
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Add ``reason`` (null when the message decodes) and the decoded fields."""
-    staged = messages.select("msg_offset", "msg_ts", "value", F.try_parse_json(F.col("value")).alias("_v"))
+    """Add ``reason`` (null when the message decodes) and the decoded fields.
+
+    The parser stops after the first complete value, so a message is parsed as the first
+    of two list elements: text after it then makes the list invalid or longer.  Repeated
+    keys are valid JSON; the session is set to accept them and the last one counts.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"#end"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string").eqNullSafe("#end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    value = F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+    staged = messages.select("msg_offset", "msg_ts", "value", value.alias("_v"))
     v = F.col("_v")
     doc_type = F.schema_of_variant(v)
     rating_type = F.schema_of_variant(F.try_variant_get(v, "$.rating", "variant"))
     date_type = F.schema_of_variant(F.try_variant_get(v, "$.date", "variant"))
-    trimmed = F.regexp_replace(F.col("value"), r"\s+$", "")
     reason = (
-        F.when(v.isNull() | ~trimmed.endswith(F.lit("}")) & doc_type.startswith("OBJECT"), F.lit(NOT_JSON))
+        F.when(v.isNull(), F.lit(NOT_JSON))
         .when(~doc_type.startswith("OBJECT"), F.lit(NOT_OBJECT))
         .when(F.coalesce(rating_type, F.lit("")) != "BIGINT", F.lit(BAD_RATING))
         .when(F.coalesce(date_type, F.lit("")) != "STRING", F.lit(BAD_DATE))

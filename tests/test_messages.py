@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from bombsight.sources.messages import classify_messages
 from bombsight.sources import messages as M
 
 
@@ -63,3 +64,13 @@ def test_encode_documents_round_trip(spark):
     docs = {r.review_id: json.loads(r.value) for r in M.encode_documents(df).collect()}
     assert docs[5]["date"] == "2020-06-09" and docs[5]["compound"] == 0.1234
     assert docs[6]["date"] is None and "compound" in docs[6] and docs[6]["compound"] is None
+
+
+def test_text_after_a_value_and_repeated_keys(spark):
+    """Made-up broken messages: only one whole JSON value per message is accepted."""
+    good = '{"rating": 7, "date": "x", "rating": 7}'
+    values = [good, good + " {}", good + "}", "[1] x", "null x", "null", "[1]"]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "msg_offset long, value string")
+    found = classify_messages(rows.withColumn("msg_ts", F.current_timestamp())).collect()
+    reasons = {r["msg_offset"]: r["reason"] for r in found}
+    assert reasons == {0: None, 1: "not_json", 2: "not_json", 3: "not_json", 4: "not_json", 5: "not_object", 6: "not_object"}
