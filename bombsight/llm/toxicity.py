@@ -158,6 +158,7 @@ def fit_toxicity(
         return None
     sets = [np.frombuffer(r["terms"], np.uint64) for r in encoded]
     hashes, rows_ = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    del encoded, sets
     seen = [(y == k).sum() for k in (0, 1)]
     terms = choose_vocabulary(hashes, y[rows_], np.array(seen, float), VOCABULARY, LEAST_DOCUMENTS)
     terms = np.union1d(terms, groups)
