@@ -9,21 +9,22 @@ Documents are linked when their sets of five-word shingles overlap by a given sh
    0.85 the chance that no band agrees is below one in 100,000.
 3. Within a band's bucket the sketches estimate the similarity, corrected for registers
    that agree by chance.  First only the links of a maximum spanning forest are confirmed on
-   the full sets, which joins a group of copies with as many tests as it has members.  Then
-   documents that still look close to one of another group are compared where they share
-   one of their rarest shingles, as any two above the threshold must.
-4. Groups are connected components of the confirmed links.
+   the full sets, which joins a group of copies with as many tests as it has members.
+4. Estimated links also join documents into neighbourhoods, and any two documents above the
+   threshold lie in the same one.  Where a neighbourhood still has several groups, the full
+   sets of its documents meet in blocks, and only links that join two groups come out.
+5. Groups are connected components of the confirmed links.
 
 Large buckets are split into blocks, so no group of copies meets in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,7 +39,8 @@ ZERO_BITS, MANTISSA_BITS = 2, 6
 CHANCE = 0.18 / 2**MANTISSA_BITS
 #: Estimates this many standard errors below the threshold are still tested on the full sets.
 MARGIN = 4.5
-BLOCK = 1_000
+#: Most documents, and about the most characters, that a block takes of one side.
+BLOCK, BLOCK_CHARS = 1_000, 1 << 24
 FILTER_WORDS = 1 << 17
 
 _RNG = np.random.Generator(np.random.PCG64(4242))
@@ -175,35 +177,65 @@ def _likely(cut: float):
     return link
 
 
-def _across(cut: float, pairs: bool):
-    """Per block of (bucket, block, class_id, group, side, sketch), close pairs of different groups.
+def _across(alike: Callable[[np.ndarray], Callable[[int, np.ndarray], np.ndarray]]):
+    """Per block of (bucket, block, class_id, group, side, content), links that join its groups.
 
-    Rows of side 0 are compared with those of side 1, rows of side 2 with all.  Without
-    ``pairs`` only the classes that occur in one are returned.
+    Rows of side 0 are compared with those of side 1, rows of side 2 with each other.
+    ``alike`` takes the contents of a block and gives a test of one row against others.
+    Groups that a link has joined count as one, so there are fewer links than groups.
     """
 
-    def search(ids: np.ndarray, groups: np.ndarray, sides: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        found, close = [np.zeros((0, 2), np.int64)], np.zeros(len(ids), bool)
+    def search(ids: np.ndarray, groups: np.ndarray, sides: np.ndarray, contents: np.ndarray) -> np.ndarray:
+        labels, test, found = np.unique(groups, return_inverse=True)[1], alike(contents), []
         for i in np.flatnonzero(sides != 1):
-            rest = np.flatnonzero((sides > 0) & (groups != groups[i]))
-            near = rest[estimates(rows[i], rows[rest]) >= cut] if rest.size else rest
-            if pairs:
-                found.append(np.column_stack([np.full(len(near), ids[i]), ids[near]]))
-            elif near.size:
-                close[near] = close[i] = True
-        return np.concatenate(found) if pairs else np.column_stack([ids[close]] * 2)
+            others = (sides > 0) & (labels != labels[i])
+            if sides[i] == 2:
+                others[:i] = False
+            rest = np.flatnonzero(others)
+            for j in rest[test(i, rest)] if rest.size else ():
+                if labels[j] != labels[i]:
+                    found.append((ids[i], ids[j]))
+                    labels[labels == labels[j]] = labels[i]
+        return np.array(found, np.int64).reshape(-1, 2)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pairs(
-            search(ids, groups, sides, _registers(own))
-            for _, _, ids, groups, sides, own in _blocks(batches, 2)
-            if len(ids) > 1 and (groups != groups[0]).any()
-        ):
-            yield batch if pairs else pa.RecordBatch.from_arrays([batch.column(0)], names=["class_id"])
+        yield from _pairs(search(*rows) for _, _, *rows in _blocks(batches, 2) if (rows[1] != rows[1][0]).any())
 
     return link
 
 
+def _close_sketches(cut: float):
+    def alike(sketches: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+        rows = _registers(sketches)
+        return lambda i, rest: estimates(rows[i], rows[rest]) >= cut
+
+    return alike
+
+
+def _close_sets(percent: int):
+    """Whether full sets share at least ``percent`` in a hundred of their union."""
+
+    def alike(packed: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+        sizes = np.array([len(p) // 8 for p in packed])
+        edges = np.concatenate([[0], np.cumsum(sizes)])
+        codes = np.unique(np.frombuffer(b"".join(packed), np.uint64), return_inverse=True)[1]
+        own = np.zeros(len(codes), bool)
+
+        def test(i: int, rest: np.ndarray) -> np.ndarray:
+            small, large = np.minimum(sizes[i], sizes[rest]), np.maximum(sizes[i], sizes[rest])
+            close = 100 * small >= percent * large
+            if close.any():
+                own[codes[edges[i] : edges[i + 1]]] = True
+                common = np.add.reduceat(own[codes], edges[:-1], dtype=np.int64)[rest]
+                own[codes[edges[i] : edges[i + 1]]] = False
+                close &= 100 * common >= percent * (small + large - common)
+            return close
+
+        return test
+
+    return alike
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets share at least ``percent`` in a hundred of their union."""
 
@@ -271,17 +303,26 @@ def find_near_duplicates(docs: DataFrame, folder: str, percent: int = 85) -> Dat
     links = stored(_confirm(likely, texts, percent), "links")
     groups = connected_components(links, f"{folder}/groups")
 
-    # documents that look close to one of another group, and the pairs of them that can reach the threshold
-    def regrouped(rows: DataFrame, name: str) -> DataFrame:
+    # neighbourhoods: what the estimates join, in large buckets also from block to block
+    def grouped(rows: DataFrame, name: str) -> DataFrame:
         placed = rows.join(groups, F.col("class_id") == F.col("node"), "left")
-        placed = stored(placed.select("bucket", "class_id", F.coalesce("component", "class_id").alias("group")), name)
-        return _in_blocks(_split_buckets(placed).join(sketches, "class_id"), "class_id", "group", "side", "sketch")
-
-    apart = regrouped(members.join(texts.select("class_id").distinct(), "class_id").select("bucket", "class_id"), "placed")
-    close = stored(apart.mapInArrow(_across(cut, pairs=False), "class_id long").distinct(), "close")
-    rare = regrouped(_rare_shingles(texts.join(close, "class_id", "left_semi"), percent), "rare-placed")
-    more = rare.mapInArrow(_across(cut, pairs=True), "a long, b long").distinct().join(likely, ["a", "b"], "left_anti")
-    found = stored(_confirm(stored(more, "more"), texts, percent), "more-links")
+        return stored(placed.select(*rows.columns, F.coalesce("component", "class_id").alias("group")), name)
+
+    wide = members.where(F.col("members") > BLOCK).select("bucket", "class_id", F.lit(REGISTERS).alias("chars"))
+    apart = _split_buckets(grouped(wide, "wide")).join(sketches, "class_id")
+    near = _in_blocks(apart, "class_id", "group", "side", "sketch").mapInArrow(_across(_close_sketches(cut)), "a long, b long")
+    around = connected_components(likely.union(near), f"{folder}/around").select(
+        F.col("component").alias("bucket"), F.col("node").alias("class_id")
+    )
+
+    # full sets of neighbourhoods with several groups
+    lengths = texts.groupBy("class_id").agg(F.sum(F.length("text")).alias("chars"))
+    rest = stored(_split_buckets(grouped(around.join(lengths, "class_id"), "around-placed")), "rest")
+    sets = texts.join(rest.select("class_id").distinct(), "class_id", "left_semi").select("class_id", "text").mapInArrow(
+        _pack_sets, "class_id long, shingles binary"
+    )
+    full = _in_blocks(rest.join(sets, "class_id"), "class_id", "group", "side", "shingles")
+    found = stored(full.mapInArrow(_across(_close_sets(percent)), "a long, b long").distinct(), "more-links")
     if not found.isEmpty():
         groups = connected_components(links.union(found), f"{folder}/all-groups")
 
@@ -315,33 +356,16 @@ def _maybe_in(docs: DataFrame, needed: DataFrame) -> DataFrame:
     return marked.where(F.getbit("bits", (F.col("place") % 64).cast("int")) == 1).select(*docs.columns)
 
 
-def _rare_shingles(texts: DataFrame, percent: int) -> DataFrame:
-    """(bucket, class_id) for the rarest shingles of each text, those that another text has too.
-
-    Two sets that reach the threshold share one of the n - ceil(n * percent / 100) + 1 shingles
-    that come first in any common order of all shingles.  With the rarest first, texts that
-    merely share a passage with many others meet nowhere.
-    """
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for part in slices(batch.column(1)):
-                sets = shingle_sets(part)
-                own = batch.column(0).slice(at, len(part)).to_numpy()
-                sizes = np.diff(sets.bounds)
-                checks = np.add.reduceat(np.append(sets.hashes, np.uint64(0)), sets.bounds[:-1])
-                columns = [np.repeat(c, sizes) for c in (own, checks.view(np.int64), sizes)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in (*columns, sets.hashes.view(np.int64))], names=["class_id", "set_sum", "n", "bucket"]
-                )
-                at += len(part)
-
-    rows = texts.select("class_id", "text").mapInArrow(spell, "class_id long, set_sum long, n long, bucket long")
-    seen = rows.groupBy("bucket").agg(F.count("*").alias("texts"))
-    order = Window.partitionBy("class_id", "set_sum").orderBy("texts", "bucket")  # one text at a time
-    first = rows.join(seen, "bucket").withColumn("rank", F.row_number().over(order))
-    return first.where(f"rank <= n - ceil(n * {percent} / 100) + 1 and texts > 1").select("bucket", "class_id").distinct()
+def _pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle set of each text that has one, as 64-bit hashes in one binary value."""
+    for batch in batches:
+        at = 0
+        for part in slices(batch.column(1)):
+            sets = shingle_sets(part)
+            packed = pa.array([s.tobytes() for s in _split(sets)], pa.binary())
+            rows = pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), packed], names=["class_id", "shingles"])
+            yield rows.filter(pa.array(np.diff(sets.bounds) > 0))
+            at += len(part)
 
 
 def _in_blocks(dealt: DataFrame, *columns: str) -> DataFrame:
@@ -355,18 +379,21 @@ def _split_buckets(placed: DataFrame) -> DataFrame:
     A small bucket is one block whose rows all meet (side 2).  In a large one, the members
     of its head's group only have to meet the others: both are cut into slots, and there is a
     block for each pair of an own and another slot and for each pair of other slots.  So a
-    large group of copies goes out once for every thousand members outside of it.
+    large group of copies goes out once for every slot outside of it.  A slot takes about
+    BLOCK rows or BLOCK_CHARS characters, whichever is less.
     """
+    room = F.lit(1 / BLOCK) + F.col("chars") / BLOCK_CHARS
     heads = placed.groupBy("bucket").agg(F.min_by("group", "class_id").alias("main"))
-    marked = placed.join(heads, "bucket").withColumn("inside", F.col("group") == F.col("main"))
+    marked = placed.join(heads, "bucket").withColumns({"inside": F.col("group") == F.col("main"), "room": room})
     sizes = marked.groupBy("bucket").agg(
-        F.count_if("inside").alias("own"), F.count_if(~F.col("inside")).alias("rest")
+        F.coalesce(F.sum(F.when(F.col("inside"), F.col("room"))), F.lit(0.0)).alias("own"),
+        F.sum(F.when(~F.col("inside"), F.col("room"))).alias("rest"),
     ).where("rest > 0")
-    slots = marked.join(sizes, "bucket").selectExpr(
-        "*", f"int(ceil(own / {BLOCK})) as m", f"int(ceil(rest / {BLOCK})) as u", "own + rest as members"
-    ).withColumn("slot", F.pmod(F.xxhash64("class_id"), F.when(F.col("inside"), F.col("m")).otherwise(F.col("u"))).cast("int"))
-    places = F.expr(f"""
-        case when members <= {BLOCK} then array(struct(0 as block, 2 as side))
+    slots = marked.join(sizes, "bucket").selectExpr("*", "int(ceil(own)) as m", "int(ceil(rest)) as u").withColumn(
+        "slot", F.pmod(F.xxhash64("class_id"), F.when(F.col("inside"), F.col("m")).otherwise(F.col("u"))).cast("int")
+    )
+    places = F.expr("""
+        case when own + rest <= 1 then array(struct(0 as block, 2 as side))
              when inside then transform(sequence(0, u - 1), j -> struct(slot * u + j as block, 1 as side))
              else concat(
                  transform(sequence(0, m - 1), i -> struct(i * u + slot as block, 0 as side)),

@@ -87,20 +87,50 @@ def test_rule_counts_match_brute_force(spark, docs):
         assert not (r["base_failed"] and r["kept"])
 
 
-def test_near_duplicates_match_brute_force(spark, docs):
+def linked_groups(docs):
+    """The smallest id that each document reaches over pairs of sets that overlap by 85 in a hundred."""
     sets = {}
     for r in docs.where("doc_id is not null").collect():
         words = (r["text"] or "").encode().lower().split()
         sets[r["doc_id"]] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
-    group = {d: d for d in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+    links = [
+        (a, b) for a in sets for b in sets
+        if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    ]
+    group, changed = {d: d for d in sets}, True
+    while changed:
+        changed = False
+        for a, b in links:
+            if group[a] != group[b]:
+                group[a] = group[b] = min(group[a], group[b])
+                changed = True
+    return group
+
+
+def test_near_duplicates_match_brute_force(spark, docs):
     found = near_duplicates.find_near_duplicates(docs, new_run_dir(spark, "t")).collect()
     assert len(found) == docs.count()
-    assert {r["doc_id"]: r["component_id"] for r in found if r["doc_id"] is not None} == group
+    assert {r["doc_id"]: r["component_id"] for r in found if r["doc_id"] is not None} == linked_groups(docs)
+
+
+@pytest.mark.parametrize("block", [1_000, 20])
+def test_near_duplicates_around_the_threshold(spark, monkeypatch, block):
+    """Made-up variants of a few texts, most pairs just below the threshold and some above it."""
+    rng = np.random.default_rng(8)
+    texts = []
+    for family in range(3):
+        base = [f"f{family}w{i}" for i in range(250)]
+        for _ in range(60):
+            words = base.copy()
+            for at in rng.choice(250, rng.integers(1, 6), replace=False):
+                words[at] = f"x{rng.integers(1 << 40)}"
+            texts.append(" ".join(words))
+    docs = spark.createDataFrame([(i, texts[i]) for i in rng.permutation(len(texts)).tolist()], "doc_id long, text string")
+    expected = linked_groups(docs)
+    assert 3 < len(set(expected.values())) < len(texts)
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    found = near_duplicates.find_near_duplicates(docs, new_run_dir(spark, "t")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == expected
 
 
 def test_licenses_are_found_anywhere(spark):
