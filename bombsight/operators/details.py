@@ -23,7 +23,7 @@ NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def _staged(pages: DataFrame) -> DataFrame:
     d = pages.where(F.col("kind") == DETAILS).select("page_id", "game", "platform", "html")
-    return d.withColumn("_toks", H.tokens(F.col("html")))
+    return d.withColumn("_toks", H.tokens(F.col("html"), (*H.TRACKED_TAGS, "tr")))
 
 
 def _text(e: Column) -> Column:
@@ -44,16 +44,19 @@ def _score_columns(d: DataFrame) -> DataFrame:
 
 
 def _pair_columns(d: DataFrame) -> DataFrame:
-    """``_pairs``: (label, value) of every th and its next td, in order."""
+    """``_pairs``: (label, value) of every th and the next td of its row, in order."""
     t, n = F.col("_toks"), F.length("html")
-    d = d.withColumn("_ths", H.elements(t, n, "th")).withColumn("_tds", H.elements(t, n, "td"))
+    d = d.withColumn("_rows", H.elements(t, n, "tr"))
+
+    def with_row(cell):
+        around = F.filter("_rows", lambda r: (r["inner_start"] <= cell["open_start"]) & (cell["open_start"] < r["inner_end"]))
+        return F.struct(cell.alias("at"), F.coalesce(F.get(around, F.size(around) - 1)["open_start"], F.lit(-1)).alias("row"))
+
+    d = d.withColumns({f"_{tag}s": F.transform(H.elements(t, n, tag), with_row) for tag in ("th", "td")})
 
     def pair(th):
-        nxt = F.filter(F.col("_tds"), lambda td: td["open_start"] >= th["outer_end"])
-        td = F.get(nxt, 0)
-        between = F.exists(F.col("_ths"), lambda o: (o["open_start"] > th["open_start"]) & td.isNotNull() & (o["open_start"] < td["open_start"]))
-        value = F.when(td.isNotNull() & ~between, _text(td))
-        return F.struct(_text(th).alias("label"), value.alias("value"))
+        after = F.filter("_tds", lambda td: (td["row"] == th["row"]) & (td["at"]["open_start"] >= th["at"]["outer_end"]))
+        return F.struct(_text(th["at"]).alias("label"), _text(F.get(after, 0)["at"]).alias("value"))
 
     return H.settle(d.withColumn("_pairs", F.transform("_ths", pair)), "details_pairs")
 

@@ -94,8 +94,8 @@ def compound_score(tokens: Column, lexicon: dict[str, float]) -> Column:
     adds its weight, times the negation factor when one of the three tokens
     before it negates.  ``s / sqrt(s*s + 15)``.
     """
-    if lexicon:
-        terms = sorted(lexicon)
+    terms = sorted(lexicon)
+    if terms:
         weights = F.map_from_arrays(
             F.array(*[F.lit(t) for t in terms]),
             F.array(*[F.lit(float(lexicon[t])) for t in terms]),
@@ -104,7 +104,7 @@ def compound_score(tokens: Column, lexicon: dict[str, float]) -> Column:
         weights = F.create_map().cast("map<string,double>")
 
     def contribution(t: Column, i: Column) -> Column:
-        w = F.try_element_at(weights, t)
+        w = F.when(t.isin(terms), F.try_element_at(weights, t))  # a hash lookup spares most tokens the map's linear scan
         negated = _is_negator(F.get(tokens, i - 1)) | _is_negator(F.get(tokens, i - 2)) | _is_negator(F.get(tokens, i - 3))
         return F.coalesce(w * F.when(negated, F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0)), F.lit(0.0))
 

@@ -55,6 +55,12 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.decode_reviews(review_messages(spark, data_dir))
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` appended to the table at ``path``, and the table read back."""
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 ENRICHED_SCHEMA = T.StructType(
     [T.StructField("msg_offset", T.LongType())] + list(REVIEW_SCHEMA.fields)
 )
@@ -67,7 +73,9 @@ def decode_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.quarantine_messages(review_messages(spark, data_dir))
+    """Undecodable messages, written to their own table."""
+    path = new_run_dir(spark, "quarantine-messages") + "/quarantine"
+    return _stored(M.quarantine_messages(review_messages(spark, data_dir)), path)
 
 
 # --- enrichment, one rule at a time -----------------------------------------
@@ -300,7 +308,9 @@ def extract_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PG.extract_rejects(PG.review_blocks(game_pages(spark, data_dir)))
+    """Blocks that cannot become a message, written to their own table."""
+    path = new_run_dir(spark, "extract-rejects") + "/rejects"
+    return _stored(PG.extract_rejects(PG.review_blocks(game_pages(spark, data_dir))), path)
 
 
 def page_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

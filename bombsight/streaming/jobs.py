@@ -80,8 +80,8 @@ def start_enrichment(spark: SparkSession, messages: DataFrame, enricher: E.Enric
                      available_now: bool = True):
     """Start the two sinks of stream enrichment: reviews (by game) and quarantine."""
     enriched = enricher.enrich(M.decode_reviews(messages)).select(*E.ENRICHED_COLUMNS)
-    enriched = RT.distribute_by_partition(enriched, "game")
-    reviews = SK.append_files(enriched, f"{run}/reviews", f"{run}/checkpoint-reviews", ["game"], available_now)
+    enriched = RT.distribute_by_game(enriched)
+    reviews = SK.append_files(enriched, f"{run}/reviews", f"{run}/checkpoint-reviews", [RT.PARTITION_COLUMN], available_now)
     rejects = SK.append_files(M.quarantine_messages(messages), f"{run}/quarantine", f"{run}/checkpoint-quarantine",
                               None, available_now)
     return reviews, rejects
@@ -112,23 +112,11 @@ def stream_dedupe_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """First arrival of every review id; seen ids are kept as streaming state."""
     run = new_run_dir(spark, "stream-dedupe")
 
-    def first_arrivals(key, pdfs, state):
-        # Emit the earliest message of a review id not seen in earlier triggers.
-        import pandas as pd
-
-        if state.exists:
-            return
-        batch = pd.concat(list(pdfs))
-        first = batch.sort_values("msg_offset", kind="stable").head(1)
-        state.update((int(first["msg_offset"].iloc[0]),))
-        yield first
-
     decoded = M.decode_reviews(SR.read_review_stream(spark, data_dir)).select(*M.RAW_COLUMNS)
-    firsts = decoded.groupBy("review_id").applyInPandasWithState(
-        first_arrivals, RAW_SCHEMA, "first_offset long", "append", "NoTimeout"
-    )
-    _await(SK.append_files(firsts, f"{run}/reviews", f"{run}/checkpoint"))
-    return spark.read.schema(RAW_SCHEMA).parquet(f"{run}/reviews")
+    rest = [c for c in M.RAW_COLUMNS if c != "review_id"]
+    firsts = decoded.groupBy("review_id").agg(F.min_by(F.struct(*rest), "msg_offset").alias("first")).select("review_id", "first.*")
+    _await(SK.update_batches(firsts, f"{run}/updates", f"{run}/checkpoint"))
+    return SK.latest_rows(spark, f"{run}/updates", RAW_SCHEMA, ["review_id"])
 
 
 # --- streams of stored reviews ----------------------------------------------------

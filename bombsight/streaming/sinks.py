@@ -4,7 +4,8 @@
   repeats or loses a row.
 * Complete-mode aggregates write each trigger's whole table to its own
   ``batch_id=N`` folder (overwritten if the batch is replayed); the current
-  snapshot is the highest batch id.
+  snapshot is the highest finished batch, also when it has no rows.  Of its own
+  snapshots a running query keeps the last two, so a reader can finish.
 * Update-mode aggregates write each trigger's changed rows to ``batch_id=N``;
   the current table is the newest row of each key.
 
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
+KEPT_SNAPSHOTS = 2
 
 
 def _with_batch(schema: T.StructType) -> T.StructType:
@@ -45,36 +47,52 @@ def append_files(stream: DataFrame, path: str, checkpoint: str, partition_by: li
     return _start(writer, checkpoint, available_now, processing_time)
 
 
-def _batch_writer(path: str, finish: Callable[[DataFrame], DataFrame] | None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish is not None else batch
-        out.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+def _batch_folder(path: str, batch_id: int) -> str:
+    return f"{path}/{BATCH_COLUMN}={batch_id}"
+
 
-    return write
+def _files(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
 
 def snapshot_batches(stream: DataFrame, path: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame] | None = None,
                      available_now: bool = True, processing_time: str | None = "3 seconds") -> StreamingQuery:
     """Complete mode: every trigger writes the whole (finished) aggregate."""
-    writer = stream.writeStream.outputMode("complete").foreachBatch(_batch_writer(path, finish))
+    written: list[int] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = finish(batch) if finish is not None else batch
+        out.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+        written.append(batch_id)
+        while len(written) > KEPT_SNAPSHOTS:
+            files, old = _files(batch.sparkSession, _batch_folder(path, written.pop(0)))
+            files.delete(old, True)
+
+    writer = stream.writeStream.outputMode("complete").foreachBatch(write)
     return _start(writer, checkpoint, available_now, processing_time)
 
 
 def update_batches(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                    processing_time: str | None = "3 seconds") -> StreamingQuery:
     """Update mode: every trigger writes only the rows it changed."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(_batch_writer(path, None))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, available_now, processing_time)
 
 
 def latest_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The snapshot of the highest batch id (empty when none was written)."""
-    try:
-        batches = spark.read.schema(_with_batch(schema)).parquet(path)
-    except Exception:
+    """The snapshot of the highest finished batch (empty when none was written)."""
+    files, root = _files(spark, path)
+    folders = [f.getPath() for f in files.listStatus(root)] if files.exists(root) else []
+    names = [f.getName() for f in folders if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
+    finished = [int(n.partition("=")[2]) for n in names if n.startswith(f"{BATCH_COLUMN}=")]
+    if not finished:
         return spark.createDataFrame([], schema)
-    last = batches.agg(F.max(BATCH_COLUMN).alias("_last"))
-    return batches.join(last, batches[BATCH_COLUMN] == last["_last"]).select(*[f.name for f in schema.fields if f.name != BATCH_COLUMN])
+    return spark.read.schema(schema).parquet(_batch_folder(path, max(finished)))
 
 
 def latest_rows(spark: SparkSession, path: str, schema, key: list[str]) -> DataFrame:

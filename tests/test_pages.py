@@ -91,3 +91,14 @@ def test_latest_pages_keeps_newest_fetch(spark):
         "page_id long, kind string, game string, platform string, page int, url string, html string, fetched_at string",
     ).withColumn("fetched_at", F.to_timestamp("fetched_at"))
     assert sorted(r.page_id for r in PG.latest_pages(df).collect()) == [3, 4]
+
+
+def test_values_come_from_the_same_row(spark):
+    """Made-up tables: two labels before one value, a label without a value, a table in a cell."""
+    rows = [
+        "<table><tr><th>Rating:</th><th>x</th><td>M</td></tr></table>",
+        "<table><tr><th>Rating:</th></tr><tr><td>other row</td></tr></table>",
+        "<table><tr><th>Rating:</th><td>E<table><tr><td>inner</td></tr></table></td></tr></table>",
+    ]
+    found = DT.extract_attributes(_pages(spark, [("details", None, html) for html in rows])).collect()
+    assert [r["rating"] for r in sorted(found, key=lambda r: r["page_id"])] == ["M", "", "Einner"]

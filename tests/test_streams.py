@@ -90,3 +90,28 @@ def test_snapshot_sink_reads_last_batch(spark):
 
     st = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
     assert sorted(SK.latest_snapshot(spark, folder, st).collect()) == [("a", 2), ("b", 1)]
+
+
+def test_withdrawn_alerts_are_gone_and_old_snapshots_too(spark):
+    """A day is flagged by its first 25 low ratings, then 100 high ones clear it."""
+    source, out = tempfile.mkdtemp(prefix="bombsight-in-"), tempfile.mkdtemp(prefix="bombsight-out-")
+    rows = spark.range(25).selectExpr("'g' as game", "date'2024-01-01' as date", "0L as rating", "'normal' as validity")
+    stream = TL.daily_timeline(spark.readStream.schema(rows.schema).parquet(source))
+    flagged = []
+    for batch in (rows, rows.selectExpr("game", "date", "10L as rating", "validity"), rows.limit(0)):
+        for _ in range(4 if flagged else 1):
+            batch.write.mode("append").parquet(source)
+        query = SK.snapshot_batches(stream, f"{out}/alerts", f"{out}/checkpoint", finish=TL.bombs_from_timeline)
+        query.awaitTermination()
+        flagged.append(SK.latest_snapshot(spark, f"{out}/alerts", SJ.BOMB_SCHEMA).count())
+    assert flagged == [1, 0, 0]
+
+
+def test_a_query_keeps_its_last_two_snapshots(spark):
+    source, out = tempfile.mkdtemp(prefix="bombsight-in-"), tempfile.mkdtemp(prefix="bombsight-out-")
+    for _ in range(4):
+        spark.range(5).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(source).groupBy("id").count()
+    SK.snapshot_batches(stream, f"{out}/counts", f"{out}/checkpoint").awaitTermination()
+    assert len([f for f in os.listdir(f"{out}/counts") if f.startswith("batch_id=")]) == 2
+    assert {tuple(r) for r in SK.latest_snapshot(spark, f"{out}/counts", stream.schema).collect()} == {(i, 4) for i in range(5)}
