@@ -152,9 +152,8 @@ def missing_pages(pages: DataFrame) -> DataFrame:
 
 def review_counts(pages: DataFrame) -> DataFrame:
     """Reviews extracted from the latest fetch of each page, per game and platform."""
-    reviews = extract_reviews(review_blocks(pages))
-    latest = only_latest(reviews, pages)
-    return latest.groupBy("game", "platform").agg(F.count(F.lit(1)).alias("n_reviews"))
+    reviews = extract_reviews(review_blocks(only_latest(pages, pages)))
+    return reviews.groupBy("game", "platform").agg(F.count(F.lit(1)).alias("n_reviews"))
 
 
 def collect_reviews(targets: DataFrame, pages: DataFrame) -> DataFrame:

@@ -27,11 +27,8 @@ def profile_text(review: Column) -> Column:
 
 
 def trigrams(text: Column) -> Column:
-    """All overlapping 3-character substrings of ``text``."""
-    n = F.length(text)
-    return F.when(n >= 3, F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.substring(text, i, 3))).otherwise(
-        F.array().cast("array<string>")
-    )
+    """All overlapping 3-character substrings of ``text``, found in one pass over it."""
+    return F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))"), 1)
 
 
 def train_language_profiles(reviews: DataFrame, language_markers: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
@@ -74,22 +71,12 @@ def detect_language_profiles(reviews: DataFrame, profiles: DataFrame, size: int
     def nearest(texts: pd.Series) -> pd.DataFrame:
         from collections import Counter
 
-        try:
-            import regex as re_engine
-
-            non_letters = re_engine.compile(r"[^\p{L}]+")
-        except ImportError:
-            import re as re_engine
-
-            non_letters = re_engine.compile(r"[\W\d_]+")
         out_lang, out_dist = [], []
-        for raw in texts:
-            raw = raw or ""
-            if not any(ch.isalpha() for ch in raw):
+        for t in texts:
+            if not t.strip(" "):
                 out_lang.append(UNDECIDED)
                 out_dist.append(None)
                 continue
-            t = " " + non_letters.sub(" ", raw.lower()) + " "
             counts = Counter(t[i:i + 3] for i in range(len(t) - 2))
             own = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:size]
             best = None
@@ -102,7 +89,7 @@ def detect_language_profiles(reviews: DataFrame, profiles: DataFrame, size: int
             out_dist.append(best[0] if best else None)
         return pd.DataFrame({"language": out_lang, "distance": out_dist})
 
-    scored = reviews.withColumn("_nearest", nearest(F.col(review_col)))
+    scored = reviews.withColumn("_nearest", nearest(profile_text(F.col(review_col))))
     return scored.withColumn("language", F.col("_nearest.language")).withColumn(
         "distance", F.col("_nearest.distance")
     ).drop("_nearest")

@@ -409,8 +409,8 @@ def collect_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     supported = CA.supported_platforms(catalog_games(spark, data_dir), _platform_names(spark, data_dir))
     urls = CA.game_urls(supported).join(supported.select("id", "pos", "name"), ["id", "pos"])
     targets = urls.select(strip_name("name").alias("game"), "platform", "reviews_url").distinct()
-    reviews = PG.collect_reviews(targets, pages)
     run = new_run_dir(spark, "collect-reviews")
+    reviews = _stored(PG.collect_reviews(targets, pages), f"{run}/reviews")
     M.publish_reviews(reviews).select("value").write.mode("append").text(f"{run}/topic")
     return reviews.select(*COLLECTED_COLUMNS)
 
@@ -418,7 +418,7 @@ def collect_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_page_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews of the latest stored pages, enriched and appended to the review table."""
     pages = game_pages(spark, data_dir)
-    extracted = PG.only_latest(PG.extract_reviews(PG.review_blocks(pages)), pages).where(F.col("rating").isNotNull())
+    extracted = PG.extract_reviews(PG.review_blocks(PG.only_latest(pages, pages))).where(F.col("rating").isNotNull())
     extracted = extracted.withColumn(
         "review_id", M.review_identity(F.col("game"), F.col("name"), F.col("date"), F.col("rating"), F.col("review"), F.col("platform"))
     )
