@@ -1,167 +1,130 @@
-"""HTML element lookups as column expressions.
-
-Stored pages are parsed without a Python parser: one regular expression
-splits a fragment into tokens (tags, comments, script elements) and the text
-between them, and array functions compute each token's position and the
-nesting depth of one tag name.  An element is an opening tag plus the first
-later closing tag of the same name at the same depth.  Comments and script
-elements are single inert tokens, so markup inside them is never an element.
-
-Depth is tracked per tag name, so a damaged tag of another name (for example a
-truncated ``<br`` swallowing a ``</span>``) cannot shift the matching of divs.
+"""HTML element lookups for stored pages.
+
+``elements`` reads a fragment once and lists its elements with their classes and
+offsets; the time grows with the length of the fragment.  Everything after that is a
+column expression over this list: ``matching`` and ``first`` pick elements by tag and
+class, ``inside`` is the slice of the list that lies within an element, and ``text_of``
+turns markup into text.
+
+An element is an opening tag plus the closing tag that ends it, matched per tag name, so a
+damaged tag of another name (for example a truncated ``<br`` swallowing a ``</span>``)
+cannot shift the matching of divs.  Comments and script elements are skipped whole, so
+markup inside them is never an element.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from html.entities import name2codepoint
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bombsight.functions.plan import fence
 
 # The attributes of a tag up to its end; a ">" in a quoted value does not end it.
 TAG_REST = r"""(?:[^>"']++|"[^"]*"|'[^']*'|["'])*+>"""
-
-# One token: a comment (to its end or the end of input), a whole script
-# element, or a start or end tag.
-TOKEN_RE = (
-    r"(?is)<!--.*?(?:-->|\z)"
-    r"|<script\b[^>]*>.*?(?:</script\s*>|\z)"
-    r"|</?[a-z][a-z0-9]*\b" + TAG_REST
-)
-INERT_RE = r"(?is)<!--.*?(?:-->|\z)|<script\b[^>]*>.*?(?:</script\s*>|\z)"
-TAG_NAME_RE = r"^</?([A-Za-z][A-Za-z0-9]*)"
-CLASS_ATTR_RE = r"""(?is)\sclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
+INERT = r"<!--.*?(?:-->|$END)|<script\b[^>]*>.*?(?:</script\s*>|$END)"
+INERT_RE = "(?is)" + INERT.replace("$END", r"\z")
+CLASS_ATTRIBUTE = re.compile(r"""\sclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I | re.A)
 
 # Named character references decoded in element text.
 NAMED_ENTITIES = {"apos": "'"} | {name: chr(code) for name, code in name2codepoint.items()} | {"nbsp": " "}
 ENTITY_RE = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
 
+ROW = "tr"
+ELEMENTS_TYPE = (
+    "array<struct<index: int, tag: string, classes: array<string>, table_row: int, "
+    "open_start: int, inner_start: int, inner_end: int, outer_end: int, n_inside: int>>"
+)
+_ARROW_TYPE = pa.list_(pa.struct([
+    ("index", pa.int32()), ("tag", pa.string()), ("classes", pa.list_(pa.string())), ("table_row", pa.int32()),
+    ("open_start", pa.int32()), ("inner_start", pa.int32()), ("inner_end", pa.int32()), ("outer_end", pa.int32()),
+    ("n_inside", pa.int32()),
+]))
+
+
+def tag_pattern(tags: tuple[str, ...], alone: bool) -> re.Pattern:
+    """Comments, scripts and tags; with ``alone`` only tags named in ``tags``."""
+    names = "|".join(tags) if alone else "[a-z][a-z0-9]*"
+    return re.compile(INERT.replace("$END", r"\Z") + rf"|<(?P<slash>/?)(?P<name>{names})\b" + TAG_REST, re.I | re.S | re.A)
+
+
+def find_elements(fragment: str, tags: tuple[str, ...], tag_pattern: re.Pattern) -> list[dict]:
+    """The elements of ``fragment`` whose name is in ``tags``, in document order."""
+    found: list[dict] = []
+    still_open: dict[str, list[dict]] = {tag: [] for tag in (*tags, ROW)}
+    for token in tag_pattern.finditer(fragment):
+        tag = (token["name"] or "").lower()
+        if tag not in tags:
+            continue
+        if token["slash"]:
+            if still_open[tag]:
+                ended = still_open[tag].pop()
+                ended |= {"inner_end": token.start(), "outer_end": token.end(), "n_inside": len(found) - ended["index"] - 1}
+            continue
+        value = CLASS_ATTRIBUTE.search(token[0])
+        row = still_open[ROW][-1]["index"] if still_open[ROW] else -1
+        found.append({
+            "index": len(found), "tag": tag, "classes": "".join(filter(None, value.groups())).split() if value else [],
+            "table_row": row, "open_start": token.start(), "inner_start": token.end(), "inner_end": token.end(),
+            "outer_end": token.end(), "n_inside": 0,
+        })
+        if not token[0].endswith("/>"):
+            still_open[tag].append(found[-1])
+    for element in (e for waiting in still_open.values() for e in waiting):
+        element |= {"inner_end": len(fragment), "outer_end": len(fragment), "n_inside": len(found) - element["index"] - 1}
+    return found
+
+
+def elements(fragment: Column | str, tags: tuple[str, ...], alone: bool = False) -> Column:
+    """Every element of the fragment with a name in ``tags``, as an array in document order.
+
+    Offsets count characters from 0; an element that is never closed runs to the end.
+    ``index`` is the place in the array, ``n_inside`` the number of listed elements within
+    the element and ``table_row`` the index of the open table row around it, or -1.  With
+    ``alone``, tags of other names are plain text, so a damaged one hides nothing.
+    """
+    pattern = tag_pattern(tags, alone)
 
-TRACKED_TAGS = ("div", "span", "a", "li", "th", "td")
+    @F.arrow_udf(ELEMENTS_TYPE)
+    def parse(fragments: pa.Array) -> pa.Array:
+        texts = (value.as_py() for value in fragments)
+        return pa.array([None if t is None else find_elements(t, tags, pattern) for t in texts], _ARROW_TYPE)
 
+    return parse(fragment)
 
-def token_pattern(only: tuple[str, ...] | None = None) -> str:
-    """The token regex; with ``only``, tags of other names are not tokens."""
-    if not only:
-        return TOKEN_RE
-    names = "|".join(only)
-    return r"(?is)<!--.*?(?:-->|\z)|<script\b[^>]*>.*?(?:</script\s*>|\z)|</?(?:" + names + r")\b" + TAG_REST
 
+def with_elements(df: DataFrame, fragment: str, tags: tuple[str, ...], alone: bool = False) -> DataFrame:
+    """Add the elements of a column as ``_found``, fenced so that it is computed once."""
+    return settle(df.withColumn("_found", elements(fragment, tags, alone)), "parsed")
 
-def tokens(fragment: Column, tracks: tuple[str, ...] = TRACKED_TAGS, only_tracked: bool = False) -> Column:
-    """Tokens of ``fragment``: ``array<struct<tok, start, name, close, d_<tag>...>>``.
 
-    ``start`` is the 0-based character offset, ``name`` the lower-cased tag
-    name ('' for comments), ``close`` marks end tags and ``d_<tag>`` is the
-    number of open ``<tag>`` elements before the token, for each tracked tag.
-    With ``only_tracked`` other tags are skipped, which makes page-level
-    scans cheaper when only one tag name matters.  Stage the result as a column before calling ``elements`` on it: lambdas
-    do not share common subexpressions.
-    """
-    pattern = token_pattern(tracks if only_tracked else None)
-    toks = F.regexp_extract_all(fragment, F.lit(pattern), 0)
-    gaps = F.split(fragment, pattern, -1)
-    pairs = F.zip_with(toks, F.slice(gaps, 1, F.size(toks)), lambda t, g: F.struct(t.alias("tok"), g.alias("gap")))
-    zero_depths = [F.lit(0).alias(f"d_{t}") for t in tracks]
-    empty = F.filter(
-        F.array(F.struct(
-            F.lit("").alias("tok"), F.lit(0).alias("start"), F.lit("").alias("name"),
-            F.lit(False).alias("close"), *zero_depths,
-        )),
-        lambda x: F.lit(False),
-    )
-    init = F.struct(F.lit(0).alias("pos"), F.struct(*zero_depths).alias("depth"), empty.alias("out"))
-
-    def step(acc, x):
-        start = acc["pos"] + F.length(x["gap"])
-        name = F.lower(F.regexp_extract(x["tok"], TAG_NAME_RE, 1))
-        close = x["tok"].startswith("</")
-        self_closing = x["tok"].rlike(r"/\s*>$")
-        depths = acc["depth"]
-        new_depths = []
-        for t in tracks:
-            d = depths[f"d_{t}"]
-            delta = F.when((name == t) & ~close & ~self_closing, 1).when((name == t) & close & (d > 0), -1).otherwise(0)
-            new_depths.append((d + delta).alias(f"d_{t}"))
-        item = F.struct(
-            x["tok"].alias("tok"), start.alias("start"), name.alias("name"), close.alias("close"),
-            *[depths[f"d_{t}"].alias(f"d_{t}") for t in tracks],
-        )
-        return F.struct(
-            (start + F.length(x["tok"])).alias("pos"),
-            F.struct(*new_depths).alias("depth"),
-            F.concat(acc["out"], F.array(item)).alias("out"),
-        )
-
-    return F.aggregate(pairs, init, step, lambda acc: acc["out"])
-
-
-def class_list(tag: Column) -> Column:
-    """The class tokens of a start tag."""
-    value = F.concat_ws(
-        "",
-        F.regexp_extract(tag, CLASS_ATTR_RE, 1),
-        F.regexp_extract(tag, CLASS_ATTR_RE, 2),
-        F.regexp_extract(tag, CLASS_ATTR_RE, 3),
-    )
-    return F.filter(F.split(value, r"\s+", -1), lambda c: c != "")
-
-
-def _has_classes(tag: Column, classes: list[str]) -> Column:
-    if not classes:
-        return F.lit(True)
-    cl = class_list(tag)
-    cond = F.array_contains(cl, classes[0])
-    for c in classes[1:]:
-        cond = cond & F.array_contains(cl, c)
-    return cond
-
-
-def elements(toks: Column, fragment_length: Column, tag: str, classes: list[str] | None = None,
-             within: Column | None = None) -> Column:
-    """Every ``tag`` element whose class list holds ``classes``, in document order.
-
-    ``toks`` is a staged ``tokens`` column of a fragment whose length is
-    ``fragment_length``.  ``within`` (a struct with ``inner_start`` and
-    ``inner_end``) keeps only elements inside that element.  Returns
-    ``array<struct<open_start, inner_start, inner_end, outer_end>>`` as 0-based
-    offsets; an element that is never closed runs to the end.
-    """
-    classes = classes or []
-    depth = f"d_{tag}"
-    n = F.size(toks)
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-
-    def is_open(i):
-        t = toks[i]
-        cond = (t["name"] == tag) & ~t["close"] & _has_classes(t["tok"], classes)
-        if within is not None:
-            cond = cond & within.isNotNull() & (t["start"] >= within["inner_start"]) & (t["start"] < within["inner_end"])
-        return cond
-
-    def span(i):
-        t = toks[i]
-        later = F.filter(
-            idx, lambda j: (j > i) & (toks[j]["name"] == tag) & toks[j]["close"] & (toks[j][depth] == t[depth] + 1)
-        )
-        j = F.get(later, 0)
-        end_tok = toks[j]
-        return F.struct(
-            t["start"].alias("open_start"),
-            (t["start"] + F.length(t["tok"])).alias("inner_start"),
-            F.when(j.isNull(), fragment_length).otherwise(end_tok["start"]).alias("inner_end"),
-            F.when(j.isNull(), fragment_length).otherwise(end_tok["start"] + F.length(end_tok["tok"])).alias("outer_end"),
-        )
-
-    return F.transform(F.filter(idx, is_open), span)
-
-
-def first_element(toks: Column, fragment_length: Column, tag: str, classes: list[str] | None = None,
-                  within: Column | None = None) -> Column:
-    """The first matching element (offsets struct) or null."""
-    return F.get(elements(toks, fragment_length, tag, classes, within), 0)
+def has_class(element: Column, name: str) -> Column:
+    return F.array_contains(element["classes"], name)
+
+
+def matching(found: Column, tag: str, classes: tuple[str, ...] = ()) -> Column:
+    """The listed elements named ``tag`` that carry all ``classes``."""
+    def fits(element: Column) -> Column:
+        fit = element["tag"] == tag
+        for name in classes:
+            fit = fit & has_class(element, name)
+        return fit
+
+    return F.filter(found, fits)
+
+
+def first(found: Column, tag: str, classes: tuple[str, ...] = ()) -> Column:
+    """The first matching element or null."""
+    return F.get(matching(found, tag, classes), 0)
+
+
+def inside(found: Column, element: Column) -> Column:
+    """The listed elements within ``element``; null when it is null."""
+    return F.slice(found, element["index"] + 2, element["n_inside"])
 
 
 def cut(fragment: Column, start: Column, end: Column) -> Column:
@@ -170,7 +133,7 @@ def cut(fragment: Column, start: Column, end: Column) -> Column:
 
 
 def inner_of(fragment: Column, element: Column) -> Column:
-    """Inner markup of an element (offsets struct), null when it is null."""
+    """Inner markup of an element, null when it is null."""
     return F.when(element.isNotNull(), cut(fragment, element["inner_start"], element["inner_end"]))
 
 
@@ -183,8 +146,7 @@ def decode_entities(text: Column) -> Column:
     """Decode named and numeric character references; unknown names stay."""
     pieces = F.split(text, ENTITY_RE, -1)
     refs = F.regexp_extract_all(text, F.lit(ENTITY_RE), 0)
-    names = list(NAMED_ENTITIES)
-    table = F.map_from_arrays(F.array(*[F.lit(k) for k in names]), F.array(*[F.lit(NAMED_ENTITIES[k]) for k in names]))
+    table = F.from_json(F.lit(json.dumps(NAMED_ENTITIES)), "map<string,string>")  # one constant, not one per name
 
     def decode_one(ref):
         body = F.substring(ref, 2, F.length(ref) - 2)

@@ -23,7 +23,7 @@ NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def _staged(pages: DataFrame) -> DataFrame:
     d = pages.where(F.col("kind") == DETAILS).select("page_id", "game", "platform", "html")
-    return d.withColumn("_toks", H.tokens(F.col("html"), (*H.TRACKED_TAGS, "tr")))
+    return H.with_elements(d, "html", ("div", "span", "a", "li", "th", "td", H.ROW))
 
 
 def _text(e: Column) -> Column:
@@ -31,11 +31,10 @@ def _text(e: Column) -> Column:
 
 
 def _score_columns(d: DataFrame) -> DataFrame:
-    t, n = F.col("_toks"), F.length("html")
-    d = d.withColumn("_wrap", H.first_element(t, n, "div", ["metascore_wrap", "feature_metascore"]))
-    d = d.withColumn("_link", H.first_element(t, n, "a", within=F.col("_wrap")))
-    d = d.withColumn("_critic", H.first_element(t, n, "div", within=F.col("_link")))
-    d = d.withColumn("_user", H.first_element(t, n, "div", ["metascore_w", "user", "large", "game"]))
+    found = F.col("_found")
+    link = H.first(H.inside(found, H.first(found, "div", ("metascore_wrap", "feature_metascore"))), "a")
+    d = d.withColumn("_critic", H.first(H.inside(found, link), "div"))
+    d = d.withColumn("_user", H.first(found, "div", ("metascore_w", "user", "large", "game")))
     user = _text(F.col("_user"))
     d = d.withColumn("critic", F.coalesce(_text(F.col("_critic")), F.lit(TO_BE_DETERMINED))).withColumn(
         "user", F.when(user.isNull() | (user == "tbd"), F.lit(TO_BE_DETERMINED)).otherwise(user)
@@ -45,20 +44,17 @@ def _score_columns(d: DataFrame) -> DataFrame:
 
 def _pair_columns(d: DataFrame) -> DataFrame:
     """``_pairs``: (label, value) of every th and the next td of its row, in order."""
-    t, n = F.col("_toks"), F.length("html")
-    d = d.withColumn("_rows", H.elements(t, n, "tr"))
-
-    def with_row(cell):
-        around = F.filter("_rows", lambda r: (r["inner_start"] <= cell["open_start"]) & (cell["open_start"] < r["inner_end"]))
-        return F.struct(cell.alias("at"), F.coalesce(F.get(around, F.size(around) - 1)["open_start"], F.lit(-1)).alias("row"))
-
-    d = d.withColumns({f"_{tag}s": F.transform(H.elements(t, n, tag), with_row) for tag in ("th", "td")})
+    found = F.col("_found")
 
     def pair(th):
-        after = F.filter("_tds", lambda td: (td["row"] == th["row"]) & (td["at"]["open_start"] >= th["at"]["outer_end"]))
-        return F.struct(_text(th["at"]).alias("label"), _text(F.get(after, 0)["at"]).alias("value"))
+        last = th["index"] + th["n_inside"]
+        row = F.get(found, F.when(th["table_row"] >= 0, th["table_row"]))
+        row_end = F.coalesce(row["index"] + row["n_inside"], F.size(found) - 1)
+        after = F.slice(found, last + 2, F.greatest(row_end - last, F.lit(0)))
+        td = F.get(F.filter(after, lambda e: (e["tag"] == "td") & (e["table_row"] == th["table_row"])), 0)
+        return F.struct(_text(th).alias("label"), _text(td).alias("value"))
 
-    return H.settle(d.withColumn("_pairs", F.transform("_ths", pair)), "details_pairs")
+    return H.settle(d.withColumn("_pairs", F.transform(H.matching(found, "th"), pair)), "details_pairs")
 
 
 def _attribute(label: str, default: str) -> Column:
@@ -88,9 +84,9 @@ def extract_genres(pages: DataFrame) -> DataFrame:
 def game_details(pages: DataFrame) -> DataFrame:
     """One nested details record per details page."""
     d = _pair_columns(_score_columns(_staged(pages)))
-    t, n = F.col("_toks"), F.length("html")
-    d = d.withColumn("_release", H.first_element(t, n, "li", ["release_data"]))
-    d = d.withColumn("_release_data", H.first_element(t, n, "span", ["data"], within=F.col("_release")))
+    found = F.col("_found")
+    release = H.first(found, "li", ("release_data",))
+    d = d.withColumn("_release_data", H.first(H.inside(found, release), "span", ("data",)))
     attrs = {k: _attribute(lbl, dflt) for k, (lbl, dflt) in ATTRIBUTES.items()}
     return d.select(
         "page_id",

@@ -1,9 +1,8 @@
 """Stored review pages: latest fetches, review blocks, review fields, pagers.
 
-Every page is parsed inside its own row (narrow, no shuffle): the page is
-tokenized once, blocks are cut out by offset, and each block is tokenized
-again to read its fields.  Intermediate arrays are staged as columns so that
-no expression is recomputed inside array lambdas.
+Every page is parsed inside its own row (narrow, no shuffle): one pass lists the
+page's elements, blocks are cut out by offset, and each block is read again for
+its fields.
 """
 
 from __future__ import annotations
@@ -33,10 +32,7 @@ def latest_page_choice(pages: DataFrame) -> DataFrame:
 
 def latest_pages(pages: DataFrame) -> DataFrame:
     """One row per url: the latest fetch, all columns unchanged."""
-    rest = [c for c in pages.columns if c != "url"]
-    pick = F.max_by(F.struct(*rest), F.struct("fetched_at", "page_id"))
-    return pages.groupBy("url").agg(pick.alias("_p")).select("_p.page_id", "_p.kind", "_p.game", "_p.platform",
-                                                                "_p.page", "url", "_p.html", "_p.fetched_at")
+    return only_latest(pages, pages)
 
 
 def only_latest(rows: DataFrame, pages: DataFrame) -> DataFrame:
@@ -47,21 +43,17 @@ def only_latest(rows: DataFrame, pages: DataFrame) -> DataFrame:
 def review_blocks(pages: DataFrame) -> DataFrame:
     """Review blocks of review pages, in page order, up to the first nameless one."""
     p = pages.where(F.col("kind") == REVIEWS).select("page_id", "game", "platform", "page", "html")
-    p = p.withColumn("_toks", H.tokens(F.col("html"), ("div",), only_tracked=True))
-    p = p.withColumn("_blocks", H.elements(F.col("_toks"), F.length("html"), "div", ["review_content"]))
+    p = H.with_elements(p, "html", ("div",), alone=True)
+    p = p.withColumn("_blocks", H.matching(F.col("_found"), "div", ("review_content",)))
 
-    def named(b):
-        return F.exists(
-            F.col("_toks"),
-            lambda t: (t["name"] == "div") & ~t["close"] & (t["start"] >= b["inner_start"]) & (t["start"] < b["inner_end"])
-            & F.array_contains(H.class_list(t["tok"]), "name"),
-        )
+    def named(block):
+        return F.exists(H.inside(F.col("_found"), block), lambda e: H.has_class(e, "name"))
 
     p = p.withColumn("_stop", F.array_position(F.transform("_blocks", named), False))
     p = p.withColumn("_kept", F.when(F.col("_stop") > 0, F.slice("_blocks", 1, F.col("_stop") - 1)).otherwise(F.col("_blocks")))
     # An outer explode plus a null filter: a plain explode lets the optimizer
     # infer a size filter on ``_kept`` and push it below the staged columns,
-    # inlining the token array into every lambda that reads it.
+    # inlining the element lookups into every lambda that reads them.
     out = p.select("page_id", "game", "platform", "page", "html", F.posexplode_outer("_kept").alias("pos", "_b"))
     out = out.where(F.col("_b").isNotNull())
     blocks = out.select("page_id", "game", "platform", "page", F.col("pos").cast("int").alias("pos"),
@@ -71,24 +63,17 @@ def review_blocks(pages: DataFrame) -> DataFrame:
 
 def _block_fields(blocks: DataFrame) -> DataFrame:
     """Field elements of each block, plus the grade flags used for rejects."""
-    b = blocks.withColumn("_toks", H.tokens(F.col("block")))
-    n = F.length("block")
-    t = F.col("_toks")
+    b = H.with_elements(blocks, "block", ("div", "span", "a"))
+    found = F.col("_found")
     b = b.select(
         "*",
-        H.first_element(t, n, "div", ["name"]).alias("_name_div"),
-        H.first_element(t, n, "div", ["date"]).alias("_date_div"),
-        H.first_element(t, n, "div", ["review_grade"]).alias("_grade_div"),
-        H.first_element(t, n, "span", ["blurb", "blurb_expanded"]).alias("_blurb"),
-        H.first_element(t, n, "div", ["review_body"]).alias("_body"),
-    )
-    b = b.select(
-        "*",
-        H.first_element(t, n, "a", within=F.col("_name_div")).alias("_name_a"),
-        H.first_element(t, n, "span", within=F.col("_name_div")).alias("_name_span"),
-        H.first_element(t, n, "div", within=F.col("_grade_div")).alias("_grade"),
-        H.first_element(t, n, "span", within=F.col("_body")).alias("_body_span"),
+        H.inside(found, H.first(found, "div", ("name",))).alias("_in_name"),
+        H.first(found, "div", ("date",)).alias("_date_div"),
+        H.first(H.inside(found, H.first(found, "div", ("review_grade",))), "div").alias("_grade"),
+        H.first(found, "span", ("blurb", "blurb_expanded")).alias("_blurb"),
+        H.first(H.inside(found, H.first(found, "div", ("review_body",))), "span").alias("_body_span"),
     )
+    b = b.select("*", H.first(F.col("_in_name"), "a").alias("_name_a"), H.first(F.col("_in_name"), "span").alias("_name_span"))
     blk = F.col("block")
 
     def text(e):
@@ -127,8 +112,7 @@ def extract_rejects(blocks: DataFrame) -> DataFrame:
 def page_counts(pages: DataFrame) -> DataFrame:
     """Number of review pages read from the pager of every stored page 0."""
     p = pages.where((F.col("kind") == REVIEWS) & (F.col("page") == 0)).select("page_id", "game", "platform", "html")
-    p = p.withColumn("_toks", H.tokens(F.col("html"), ("li",), only_tracked=True))
-    p = p.withColumn("_pager", H.first_element(F.col("_toks"), F.length("html"), "li", ["last_page"]))
+    p = H.with_elements(p, "html", ("li",), alone=True).withColumn("_pager", H.first(F.col("_found"), "li", ("last_page",)))
     text = strip(F.replace(H.text_of(H.inner_of(F.col("html"), F.col("_pager"))), F.lit("…"), F.lit("")))
     last = F.when(F.col("_pager").isNull(), F.lit(1)).when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
     return H.settle(p.select("page_id", "game", "platform", last.alias("last_page")), "page_counts")

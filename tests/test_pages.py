@@ -1,5 +1,8 @@
+import time
+
 from pyspark.sql import functions as F
 
+from bombsight.functions import html as H
 from bombsight.operators import details as DT
 from bombsight.operators import pages as PG
 
@@ -102,3 +105,27 @@ def test_values_come_from_the_same_row(spark):
     ]
     found = DT.extract_attributes(_pages(spark, [("details", None, html) for html in rows])).collect()
     assert [r["rating"] for r in sorted(found, key=lambda r: r["page_id"])] == ["M", "", "Einner"]
+
+
+def test_elements_of_damaged_and_nested_markup(spark):
+    """Made-up markup: unclosed and self-closing tags, quoted '>', a stray end tag, a missing page."""
+    html = '</div><div class="a  b"><div class=c/><DIV title="x > y" class=\'d\'>é</div><br</div><div>'
+    rows = spark.createDataFrame([(html,), (None,), ("",)], "html string")
+    found, missing, empty = (r[0] for r in rows.select(H.elements("html", ("div",), alone=True)).collect())
+    assert missing is None and empty == []
+    assert [(e.classes, html[e.inner_start : e.inner_end], e.n_inside) for e in found] == [
+        (["a", "b"], html[html.index("<div class=c") : html.index("</div><div>")], 2), (["c/"], "", 0), (["d"], "é", 0), ([], "", 0),
+    ]
+
+
+def test_long_pages_take_time_in_proportion():
+    block = '<div class="review_content"><div class="name">a</div></div>'
+    pattern = H.tag_pattern(("div",), alone=True)
+
+    def seconds(n):
+        start = time.perf_counter()
+        assert len(H.find_elements(block * n, ("div",), pattern)) == 2 * n
+        return time.perf_counter() - start
+
+    seconds(1_000)
+    assert min(seconds(40_000) for _ in range(3)) < 20 * min(seconds(5_000) for _ in range(3))
