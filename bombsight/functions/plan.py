@@ -19,6 +19,18 @@ def fence(df: DataFrame, label: str) -> DataFrame:
     return df.observe(f"{label}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
 
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Narrow ``rows``, marked for broadcasting when a count finds at most ``max_rows``.
+
+    The other side of the join then stays where it is.  Beyond the bound the join is
+    left to the optimizer.  The rows are counted, so pass a stored table.
+    """
+    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch input over all cores before CPU-heavy per-row parsing.
 

@@ -2,14 +2,19 @@
 
 Marker words, stop words and lexicons are dimension tables that do not grow
 with the data.  Jobs embed them as literal sets and maps so that the row-wise
-work stays narrow (no shuffle, no join).  The size check keeps a table that
-did grow from being pulled into the driver: above the bound the caller gets an
-error (or uses the join form of the operator).
+work stays narrow (no shuffle, no join).  A table above the bound stays
+distributed: ``with_word_values`` joins it to the distinct words of the texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Value = TypeVar("Value")
 
 DEFAULT_MAX_ROWS = 50_000
 
@@ -29,10 +34,32 @@ def collect_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> list:
     """Collect a dimension table, refusing more than ``max_rows`` rows."""
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise TableTooLarge(f"table has more than {max_rows} rows; use the join form")
+        raise TableTooLarge(f"table has more than {max_rows} rows; join it instead")
     return rows
 
 
+def small_or_none(read: Callable[..., Value], *table) -> Value | None:
+    """``read(*table)``, or None when the table is too large to be a literal."""
+    try:
+        return read(*table)
+    except TableTooLarge:
+        return None
+
+
+def with_word_values(texts: DataFrame, tokens: str, table: DataFrame, out: str) -> DataFrame:
+    """Add the map ``out`` from the tokens of each row to their values in a large word table.
+
+    ``table`` has unique words in ``word`` and their ``value``.  Texts with equal tokens are
+    looked up once.  Batch tables only: a stream cannot be joined with its own groups.
+    """
+    keyed = texts.withColumn("_text_key", F.sha2(F.concat_ws(" ", tokens), 256))
+    words = keyed.select("_text_key", F.explode(tokens).alias("word")).distinct()
+    found = words.join(table.select("word", "value"), "word").groupBy("_text_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "value"))).alias(out)
+    )
+    return keyed.join(found, "_text_key", "left").drop("_text_key")
+
+
 def word_set(df: DataFrame, column: str, max_rows: int = DEFAULT_MAX_ROWS) -> list[str]:
     """Distinct non-null values of one string column, sorted."""
     rows = collect_small(df.select(column).where(df[column].isNotNull()).distinct(), max_rows)

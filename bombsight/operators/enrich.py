@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from bombsight.functions.dates import parse_site_date
 from bombsight.functions.text import clean_text, is_blank, letter_tokens, score_tokens
 from bombsight.functions.wordlists import (
+    small_or_none,
     COMPOUND_ALPHA,
     NEGATION_FACTOR,
     NEGATORS,
     grouped_words,
     weight_map,
+    with_word_values,
 )
 
 UNDECIDED = "NC"
@@ -61,12 +63,23 @@ def marker_table(language_markers: DataFrame) -> dict[str, list[str]]:
     return grouped_words(language_markers, "lang", "word")
 
 
+def with_language(reviews: DataFrame, language_markers: DataFrame, markers: dict[str, list[str]] | None) -> DataFrame:
+    """Add ``language`` from ``_letter_tokens``; the table is joined when ``markers`` is None."""
+    tokens = F.col("_letter_tokens")
+    if markers is not None:
+        return reviews.withColumn("language", language_vote(tokens, markers))
+    codes = language_markers.where("lang is not null").groupBy("word").agg(F.collect_set("lang").alias("value"))
+    joined = with_word_values(reviews, "_letter_tokens", codes, "_codes")
+    hits = F.flatten(F.filter(F.transform(tokens, lambda t: F.try_element_at("_codes", t)), lambda c: c.isNotNull()))
+    joined = joined.withColumn("_hits", hits)
+    votes = F.transform(F.array_distinct("_hits"), lambda c: F.struct(-F.size(F.filter("_hits", lambda h: h == c)), c.alias("lang")))
+    return joined.withColumn("language", F.coalesce(F.array_min(votes)["lang"], F.lit(UNDECIDED))).drop("_codes", "_hits")
+
+
 def detect_language(reviews: DataFrame, language_markers: DataFrame, review_col: str = "review") -> DataFrame:
     """Add ``language`` from the marker-word vote over ``review_col``."""
     staged = reviews.withColumn("_letter_tokens", letter_tokens(F.col(review_col)))
-    return staged.withColumn("language", language_vote(F.col("_letter_tokens"), marker_table(language_markers))).drop(
-        "_letter_tokens"
-    )
+    return with_language(staged, language_markers, small_or_none(marker_table, language_markers)).drop("_letter_tokens")
 
 
 # --- lexicon --------------------------------------------------------------
@@ -86,16 +99,19 @@ def _is_negator(t: Column) -> Column:
     return t.isNotNull() & (t.isin(NEGATORS) | t.endswith("n't"))
 
 
-def compound_score(tokens: Column, lexicon: dict[str, float]) -> Column:
+def compound_score(tokens: Column, lexicon: dict[str, float] | Column) -> Column:
     """Lexicon polarity with negation, normalised to [-1, 1] and rounded to 4 places.
 
     ``tokens`` must be a staged column of ``score_tokens`` (the look-back
     inside the lambda reads it per token).  Each token found in the lexicon
     adds its weight, times the negation factor when one of the three tokens
-    before it negates.  ``s / sqrt(s*s + 15)``.
+    before it negates.  ``s / sqrt(s*s + 15)``.  A large lexicon comes as a map column
+    with the weights of the row's own tokens.
     """
-    terms = sorted(lexicon)
-    if terms:
+    terms = None if isinstance(lexicon, Column) else sorted(lexicon)
+    if terms is None:
+        weights = lexicon
+    elif terms:
         weights = F.map_from_arrays(
             F.array(*[F.lit(t) for t in terms]),
             F.array(*[F.lit(float(lexicon[t])) for t in terms]),
@@ -104,7 +120,9 @@ def compound_score(tokens: Column, lexicon: dict[str, float]) -> Column:
         weights = F.create_map().cast("map<string,double>")
 
     def contribution(t: Column, i: Column) -> Column:
-        w = F.when(t.isin(terms), F.try_element_at(weights, t))  # a hash lookup spares most tokens the map's linear scan
+        w = F.try_element_at(weights, t)
+        if terms is not None:
+            w = F.when(t.isin(terms), w)  # a hash lookup spares most tokens the map's linear scan
         negated = _is_negator(F.get(tokens, i - 1)) | _is_negator(F.get(tokens, i - 2)) | _is_negator(F.get(tokens, i - 3))
         return F.coalesce(w * F.when(negated, F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0)), F.lit(0.0))
 
@@ -112,18 +130,26 @@ def compound_score(tokens: Column, lexicon: dict[str, float]) -> Column:
     return F.round(s / F.sqrt(s * s + F.lit(COMPOUND_ALPHA)), 4)
 
 
-def sentiment_compound(review: Column, language: Column, tokens: Column, lexicon: dict[str, float]) -> Column:
+def sentiment_compound(review: Column, language: Column, tokens: Column, lexicon: dict[str, float] | Column) -> Column:
     """Compound score for English, non-blank reviews; null otherwise."""
     scorable = language.eqNullSafe(F.lit("en")) & ~is_blank(review)
     return F.when(scorable, compound_score(tokens, lexicon))
 
 
+def with_compound(reviews: DataFrame, lexicon: DataFrame, weights: dict[str, float] | None, review_col: str, language_col: str) -> DataFrame:
+    """Add ``compound`` from ``_score_tokens``; the lexicon is joined when ``weights`` is None."""
+    if weights is None:
+        table = lexicon.groupBy(F.col("term").alias("word")).agg(F.max("valence").alias("value"))
+        reviews = with_word_values(reviews, "_score_tokens", table, "_weights")
+    found = F.col("_weights") if weights is None else weights
+    compound = sentiment_compound(F.col(review_col), F.col(language_col), F.col("_score_tokens"), found)
+    return reviews.withColumn("compound", compound).drop("_weights")
+
+
 def score_sentiment(reviews: DataFrame, lexicon: DataFrame, review_col: str = "review", language_col: str = "language") -> DataFrame:
     """Add ``compound`` using a merged lexicon table (see ``merge_lexicon``)."""
-    weights = weight_map(lexicon)
     staged = reviews.withColumn("_score_tokens", score_tokens(F.col(review_col)))
-    compound = sentiment_compound(F.col(review_col), F.col(language_col), F.col("_score_tokens"), weights)
-    return staged.withColumn("compound", compound).drop("_score_tokens")
+    return with_compound(staged, lexicon, small_or_none(weight_map, lexicon), review_col, language_col).drop("_score_tokens")
 
 
 # --- labels ---------------------------------------------------------------
@@ -162,13 +188,14 @@ def flag_validity(reviews: DataFrame) -> DataFrame:
 class Enricher:
     """Enrichment rules bound to one set of word tables.
 
-    The tables are collected once (they are small and do not grow), so the
-    same instance can enrich every micro-batch of a stream.
+    Small tables are collected once, so the same instance can enrich every micro-batch
+    of a stream.  A table too large for that is joined, which batch tables only allow.
     """
 
     def __init__(self, language_markers: DataFrame, lexicon_base: DataFrame, lexicon_overrides: DataFrame):
-        self.markers = marker_table(language_markers)
-        self.lexicon = weight_map(merge_lexicon(lexicon_base, lexicon_overrides))
+        self.marker_words, self.lexicon = language_markers, merge_lexicon(lexicon_base, lexicon_overrides)
+        self.markers = small_or_none(marker_table, language_markers)
+        self.weights = small_or_none(weight_map, self.lexicon)
 
     def enrich(self, raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """Raw reviews (``date`` as text) to enriched reviews.
@@ -184,10 +211,9 @@ class Enricher:
             F.col("review").alias("_raw_review"),
             letter_tokens(F.col("review")).alias("_letter_tokens"),
             score_tokens(F.col("review")).alias("_score_tokens"),
-        ).withColumn("language", language_vote(F.col("_letter_tokens"), self.markers))
-        staged = staged.withColumn(
-            "compound", sentiment_compound(F.col("_raw_review"), F.col("language"), F.col("_score_tokens"), self.lexicon)
         )
+        staged = with_language(staged, self.marker_words, self.markers)
+        staged = with_compound(staged, self.lexicon, self.weights, "_raw_review", "language")
         staged = staged.withColumn("sentiment", sentiment_label(F.col("language"), F.col("_raw_review"), F.col("compound")))
         out = staged.select(
             *keep,

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bombsight.functions.plan import broadcast_if_small
 from bombsight.functions.text import letter_tokens, space_split
-from bombsight.functions.wordlists import word_set
+from bombsight.functions.wordlists import small_or_none, with_word_values, word_set
 from bombsight.operators.ranking import top_k_per_group
 from bombsight.operators.timeline import DEFAULT_RULE, BombRule, bomb_rows, flagged_days
 
@@ -30,7 +31,14 @@ def stop_list(stop_words: DataFrame) -> list[str]:
 
 
 def with_terms(reviews: DataFrame, stop_words: DataFrame, out: str = "terms") -> DataFrame:
-    return reviews.withColumn(out, terms_expr(F.col("review"), stop_list(stop_words)))
+    """Add the analysed terms; a stop list too large for a literal is joined."""
+    stops = small_or_none(stop_list, stop_words)
+    if stops is not None:
+        return reviews.withColumn(out, terms_expr(F.col("review"), stops))
+    table = stop_words.select("word", F.lit(True).alias("value")).distinct()
+    joined = with_word_values(reviews.withColumn(out, letter_tokens("review")), out, table, "_stops")
+    kept = F.filter(out, lambda t: F.try_element_at("_stops", t).isNull())
+    return joined.withColumn(out, kept).drop("_stops")
 
 
 def explode_terms(df: DataFrame, keep: list[str], distinct: bool, source: str = "terms") -> DataFrame:
@@ -68,7 +76,7 @@ def search_reviews(
     filtered = reviews
     for column, values in (fields or {}).items():
         filtered = filtered.where(F.col(column).isin(values))
-    found = terms_expr(F.col("review"), stop_list(stop_words))
+    found = F.col("_terms")
     wanted = F.array(*[F.lit(t) for t in terms])
     if mode == "all":
         hit = F.forall(wanted, lambda t: F.array_contains(found, t))
@@ -76,7 +84,7 @@ def search_reviews(
         hit = F.arrays_overlap(found, wanted)
     else:
         raise ValueError("mode must be 'any' or 'all'")
-    return filtered.where(F.coalesce(hit, F.lit(False)))
+    return with_terms(filtered, stop_words, "_terms").where(F.coalesce(hit, F.lit(False))).drop("_terms")
 
 
 def word_count(texts: DataFrame, column: str = "review") -> DataFrame:
@@ -133,9 +141,9 @@ def term_sentiment_contrast(reviews: DataFrame, stop_words: DataFrame, k: int =
 
 def bomb_cause_terms(reviews: DataFrame, stop_words: DataFrame, k: int = 10, rule: BombRule = DEFAULT_RULE) -> DataFrame:
     """Per bombed game, terms over-represented in its bomb-day low ratings."""
-    days = flagged_days(reviews, rule, materialize=True)
+    days = flagged_days(reviews, rule)
     tagged = bomb_rows(reviews, rule, days)
-    rows = with_terms(tagged.join(days.select("game").distinct(), "game", "left_semi"), stop_words).select(
+    rows = with_terms(tagged.join(broadcast_if_small(days.select("game").distinct()), "game", "left_semi"), stop_words).select(
         "game", F.col("is_bomb").alias("_bomb"), (~F.col("is_bomb")).alias("_other"), "terms"
     )
     return _contrast(rows, ["game"], "_bomb", "_other", k, ("n_bomb", "n_other", "share_gap"))

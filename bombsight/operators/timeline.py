@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bombsight.functions.plan import broadcast_if_small
 from bombsight.operators.enrich import LOW_RATING_BELOW, TROLL
-from bombsight.session import checkpoint_root
+from bombsight.session import stored
 
 TIMELINE_COLUMNS = ["game", "date", "n_reviews", "n_low", "n_troll", "avg_rating"]
 BOMB_COLUMNS = TIMELINE_COLUMNS + ["n_prior"]
@@ -47,8 +48,7 @@ def daily_stats(reviews: DataFrame, with_null_dates: bool = False) -> DataFrame:
     """One row per (game, date): volumes and rating sums for later ratios.
 
     Besides the timeline columns it keeps ``sum_rating`` and the troll and
-    low-rating splits that the adjusted score needs, so no later job has to
-    read the review rows again.
+    low-rating splits that the adjusted score needs.
     """
     rows = reviews if with_null_dates else reviews.where(F.col("date").isNotNull())
     troll = F.col("validity") == TROLL
@@ -79,16 +79,25 @@ def daily_timeline(reviews: DataFrame) -> DataFrame:
     return _timeline_from_stats(daily_stats(reviews))
 
 
-def flag_days(timeline: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
-    """Add ``n_prior`` and ``flagged`` to a daily timeline."""
-    prior = Window.partitionBy("game").orderBy(F.unix_date("date")).rangeBetween(-rule.window_days, -1)
-    with_prior = timeline.withColumn("n_prior", F.coalesce(F.sum("n_reviews").over(prior), F.lit(0)).cast("bigint"))
-    flagged = (
-        (F.col("n_reviews") >= rule.min_reviews)
-        & (F.lit(rule.low_den) * F.col("n_low") >= F.lit(rule.low_num) * F.col("n_reviews"))
-        & (F.lit(rule.window_days) * F.col("n_reviews") >= F.lit(rule.surge_factor) * F.col("n_prior"))
+def _prior(rule: BombRule) -> Column:
+    """Reviews of the game in the ``window_days`` days before."""
+    before = Window.partitionBy("game").orderBy(F.unix_date("date")).rangeBetween(-rule.window_days, -1)
+    return F.coalesce(F.sum("n_reviews").over(before), F.lit(0)).cast("bigint")
+
+
+def _is_bomb_day(n_reviews: Column, n_low: Column, n_prior: Column, rule: BombRule) -> Column:
+    return (
+        F.col("date").isNotNull()
+        & (n_reviews >= rule.min_reviews)
+        & (F.lit(rule.low_den) * n_low >= F.lit(rule.low_num) * n_reviews)
+        & (F.lit(rule.window_days) * n_reviews >= F.lit(rule.surge_factor) * n_prior)
     )
-    return with_prior.withColumn("flagged", flagged)
+
+
+def flag_days(timeline: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
+    """Add ``n_prior`` and ``flagged`` to daily rows; a row without a date is never flagged."""
+    with_prior = timeline.withColumn("n_prior", _prior(rule))
+    return with_prior.withColumn("flagged", _is_bomb_day(F.col("n_reviews"), F.col("n_low"), F.col("n_prior"), rule))
 
 
 def detect_review_bombs(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
@@ -100,19 +109,9 @@ def bombs_from_timeline(timeline: DataFrame, rule: BombRule = DEFAULT_RULE) -> D
     return flag_days(timeline, rule).where("flagged").select(*BOMB_COLUMNS)
 
 
-def _flagged_stats(reviews: DataFrame, rule: BombRule) -> DataFrame:
-    """Daily stats (null dates included) with the flag of each dated day."""
-    stats = daily_stats(reviews, with_null_dates=True)
-    flags = flag_days(_timeline_from_stats(stats), rule).select("game", "date", "flagged", "n_prior")
-    return stats.join(flags, ["game", "date"], "left").withColumn("flagged", F.coalesce("flagged", F.lit(False)))
-
-
-def rating_reliability(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
-    """Per game: troll share and mean rating with and without suspicious rows.
-
-    ``adjusted_rating`` leaves out trolls and the low ratings of flagged days.
-    """
-    s = _flagged_stats(reviews, rule)
+def game_scores(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
+    """Per game: rating sums with and without suspicious rows, and its flagged days."""
+    s = flag_days(daily_stats(reviews, with_null_dates=True), rule)
     drop_n = F.col("n_troll_rated") + F.when(F.col("flagged"), F.col("n_low_not_troll")).otherwise(0)
     drop_sum = F.coalesce(F.col("sum_troll_rating"), F.lit(0)) + F.when(
         F.col("flagged"), F.coalesce(F.col("sum_low_not_troll"), F.lit(0))
@@ -125,79 +124,91 @@ def rating_reliability(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> Dat
         F.sum("n_rated").alias("n_rated"),
         F.sum(drop_n).alias("drop_n"),
         F.sum(drop_sum).alias("drop_sum"),
+        F.count_if("flagged").alias("n_flagged_days"),
+        F.min(F.when(F.col("flagged"), F.col("date"))).alias("first_flagged"),
+        F.min(F.when(F.col("flagged"), F.struct((-F.col("n_low")).alias("neg_low"), "date"))).alias("worst"),
+        F.sum(F.when(F.col("flagged"), F.col("n_low"))).alias("bomb_low_reviews"),
     )
     kept_n = F.col("n_rated") - F.col("drop_n")
     return g.select(
-        "game",
-        F.col("n_reviews").cast("bigint").alias("n_reviews"),
+        "*",
         F.try_divide(F.col("n_troll").cast("double"), F.col("n_labelled")).alias("troll_share"),
         F.try_divide(F.col("sum_rating").cast("double"), F.col("n_rated")).alias("avg_rating"),
         F.when(kept_n > 0, (F.col("sum_rating") - F.col("drop_sum")).cast("double") / kept_n).alias("adjusted_rating"),
     )
 
 
+def rating_reliability(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
+    """Per game: troll share and mean rating with and without suspicious rows.
+
+    ``adjusted_rating`` leaves out trolls and the low ratings of flagged days.
+    """
+    return game_scores(reviews, rule).select("game", "n_reviews", "troll_share", "avg_rating", "adjusted_rating")
+
+
 def bomb_report(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
     """Per bombed game: how many flagged days, the first and worst, and scores."""
-    s = _flagged_stats(reviews, rule)
-    flagged = s.where("flagged")
-    per_game = flagged.groupBy("game").agg(
-        F.count(F.lit(1)).alias("n_flagged_days"),
-        F.min("date").alias("first_flagged"),
-        F.min(F.struct((-F.col("n_low")).alias("neg_low"), F.col("date"))).alias("worst"),
-        F.sum("n_low").alias("bomb_low_reviews"),
-    )
-    scores = rating_reliability(reviews, rule).select("game", "avg_rating", "adjusted_rating")
-    return per_game.join(scores, "game").select(
-        "game",
-        F.col("n_flagged_days").cast("bigint").alias("n_flagged_days"),
-        "first_flagged",
+    return game_scores(reviews, rule).where(F.col("n_flagged_days") > 0).select(
+        "game", "n_flagged_days", "first_flagged",
         F.col("worst.date").alias("worst_day"),
-        (-F.col("worst.neg_low")).cast("bigint").alias("worst_n_low"),
-        F.col("bomb_low_reviews").cast("bigint").alias("bomb_low_reviews"),
-        "avg_rating",
-        "adjusted_rating",
+        (-F.col("worst.neg_low")).alias("worst_n_low"),
+        "bomb_low_reviews", "avg_rating", "adjusted_rating",
     )
 
 
 def platform_bomb_split(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
     """Each flagged game-day split by platform, with the platform's share of low ratings."""
-    flagged = detect_review_bombs(reviews, rule).select("game", "date", F.col("n_low").alias("day_low"))
     per_platform = (
         reviews.where(F.col("date").isNotNull())
         .groupBy("game", "date", "platform")
         .agg(F.count(F.lit(1)).alias("n_reviews"), F.count_if(_is_low()).alias("n_low"))
     )
-    return per_platform.join(flagged, ["game", "date"]).select(
+    day = Window.partitionBy("game", "date")
+    days = per_platform.select(
+        "*", F.sum("n_reviews").over(day).alias("_day_reviews"), F.sum("n_low").over(day).alias("_day_low"), _prior(rule).alias("_prior")
+    )
+    return days.where(_is_bomb_day(F.col("_day_reviews"), F.col("_day_low"), F.col("_prior"), rule)).select(
         "game", "date", "platform", "n_reviews", "n_low",
-        F.when(F.col("day_low") > 0, F.col("n_low") / F.col("day_low")).alias("share_low"),
+        F.when(F.col("_day_low") > 0, F.col("n_low") / F.col("_day_low")).alias("share_low"),
     )
 
 
-def flagged_days(reviews: DataFrame, rule: BombRule = DEFAULT_RULE, materialize: bool = False) -> DataFrame:
-    """``(game, date)`` of the flagged days; with ``materialize`` the small
-    result is checkpointed so jobs that read it several times detect once."""
-    days = detect_review_bombs(reviews, rule).select("game", "date")
-    if materialize:
-        checkpoint_root(reviews.sparkSession)
-        days = days.checkpoint()
-    return days
+def flagged_days(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
+    """``(game, date)`` of the flagged days, stored so that they are detected once."""
+    return stored(detect_review_bombs(reviews, rule).select("game", "date"), "flagged-days")
 
 
 def bomb_rows(reviews: DataFrame, rule: BombRule = DEFAULT_RULE, days: DataFrame | None = None) -> DataFrame:
     """Review rows with ``is_bomb``: rated below 3 on a flagged game-day.
 
-    The flagged days are a small table (a few rows per bombed game); the join
-    lets adaptive execution broadcast it once its real size is known.
+    The stored flagged days (a few rows per bombed game) are counted and broadcast while
+    they are few, so the reviews are not shuffled.
     """
     days = days if days is not None else flagged_days(reviews, rule)
-    flagged = days.select("game", "date", F.lit(True).alias("_on_flagged_day"))
+    flagged = broadcast_if_small(days).select("game", "date", F.lit(True).alias("_on_flagged_day"))
     tagged = reviews.join(flagged, ["game", "date"], "left")
     return tagged.withColumn("is_bomb", F.coalesce(F.col("_on_flagged_day"), F.lit(False)) & F.coalesce(_is_low(), F.lit(False))).drop("_on_flagged_day")
 
 
+def bomb_spread(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
+    """Per flagged game-day: its low ratings, and those of accounts first seen that day.
+
+    Many new accounts point to a brigade, few to players who were there before.  An
+    account is new on the earliest date of its reviews of any game.
+    """
+    low = bomb_rows(reviews, rule).where("is_bomb").groupBy("name", "game", "date").agg(F.count(F.lit(1)).alias("n"))
+    first_seen = reviews.where("date is not null").groupBy("name").agg(F.min("date").alias("first"))
+    is_new = F.col("first") == F.col("date")
+    per_day = low.join(first_seen, "name").groupBy("game", "date").agg(
+        F.sum("n").alias("n_low"), F.sum(F.when(is_new, F.col("n")).otherwise(0)).alias("n_low_new")
+    )
+    return per_day.withColumn("share_new", F.col("n_low_new") / F.col("n_low"))
+
+
 def launch_slice(reviews: DataFrame, days: int = 1) -> DataFrame:
     """Each game's rows dated within ``days`` of its first review date."""
     first = reviews.where(F.col("date").isNotNull()).groupBy("game").agg(F.min("date").alias("_first"))
+    first = broadcast_if_small(stored(first, "first-dates"))
     kept = reviews.join(first, "game").where(
         (F.col("date") >= F.col("_first")) & (F.col("date") <= F.date_add(F.col("_first"), days - 1))
     )
@@ -255,3 +266,12 @@ LAUNCH_SLICE_SQL = """
 WITH f AS (SELECT game, min(date) AS first FROM review_index GROUP BY game)
 SELECT r.* FROM review_index r JOIN f USING (game) WHERE r.date >= f.first AND r.date <= f.first
 """
+
+BOMB_SPREAD_SQL = """
+WITH b AS (""" + DETECT_REVIEW_BOMBS_SQL + """),
+f AS (SELECT name, min(date) AS first FROM review_index GROUP BY name)
+SELECT b.game, b.date, b.n_low, count_if(f.first = b.date)::BIGINT AS n_low_new,
+       (count_if(f.first = b.date) / b.n_low)::DOUBLE AS share_new
+FROM b JOIN review_index r ON r.game = b.game AND r.date = b.date AND r.rating < 3 JOIN f USING (name)
+GROUP BY b.game, b.date, b.n_low
+"""

@@ -22,6 +22,7 @@ from bombsight.operators import profiles as LP
 from bombsight.operators import catalog as CA
 from bombsight.operators import details as DT
 from bombsight.operators import enrich as E
+from bombsight.operators import learned as LV
 from bombsight.operators import pages as PG
 from bombsight.operators import terms as TM
 from bombsight.operators import timeline as TL
@@ -170,6 +171,14 @@ def platform_bomb_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return TL.platform_bomb_split(review_index(spark, data_dir))
 
 
+def bomb_spread_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.bomb_spread(review_index(spark, data_dir))
+
+
+def learned_validity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LV.learned_validity(review_index(spark, data_dir))
+
+
 def launch_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return TL.launch_slice(review_index(spark, data_dir), days=1)
 
@@ -403,16 +412,43 @@ def merge_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
 COLLECTED_COLUMNS = ["game", "platform", "page", "pos", "name", "date", "rating", "review"]
 
 
-def collect_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collector as one job: catalog -> URLs -> stored pages -> review messages."""
-    pages = game_pages(spark, data_dir)
-    supported = CA.supported_platforms(catalog_games(spark, data_dir), _platform_names(spark, data_dir))
+def _collect(spark: SparkSession, data_dir: str, games: DataFrame, run: str) -> DataFrame:
+    """Reviews of the stored pages of ``games``, also published to the topic under ``run``."""
+    supported = CA.supported_platforms(games, _platform_names(spark, data_dir))
     urls = CA.game_urls(supported).join(supported.select("id", "pos", "name"), ["id", "pos"])
     targets = urls.select(strip_name("name").alias("game"), "platform", "reviews_url").distinct()
-    run = new_run_dir(spark, "collect-reviews")
-    reviews = _stored(PG.collect_reviews(targets, pages), f"{run}/reviews")
+    reviews = _stored(PG.collect_reviews(targets, game_pages(spark, data_dir)), f"{run}/collected")
     M.publish_reviews(reviews).select("value").write.mode("append").text(f"{run}/topic")
-    return reviews.select(*COLLECTED_COLUMNS)
+    return reviews
+
+
+def collect_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collector as one job: catalog -> URLs -> stored pages -> review messages."""
+    run = new_run_dir(spark, "collect-reviews")
+    return _collect(spark, data_dir, catalog_games(spark, data_dir), run).select(*COLLECTED_COLUMNS)
+
+
+def game_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From typed game names to verdicts: was the game bombed, does its score hold, and why?
+
+    The reviews of every game found are collected and published, labelled, and appended
+    to a review table; the verdict of a game is the same for every query that finds it.
+    """
+    run = new_run_dir(spark, "game-verdicts")
+    catalog = catalog_games(spark, data_dir)
+    matches = _stored(CA.search_catalog(read_table(spark, data_dir, "catalog_queries"), catalog).select("query_id", "id", "name"), f"{run}/matches")
+    reviews = _collect(spark, data_dir, catalog.join(matches.select("id").distinct(), "id", "left_semi"), run)
+    identity = M.review_identity(*(F.col(c) for c in ("game", "name", "date", "rating", "review", "platform")))
+    labelled = _enricher(spark, data_dir).enrich(
+        reviews.withColumn("review_id", identity), keep=["review_id", "game", "name", "platform", "rating"])
+    RT.write_reviews(labelled.select(*REVIEW_COLUMNS), f"{run}/reviews")
+    table = RT.read_reviews(spark, f"{run}/reviews")
+    causes = TM.bomb_cause_terms(table, _stops(spark, data_dir), k=1).select("game", F.col("term").alias("cause"))
+    verdicts = TL.game_scores(table).join(causes, "game", "left")
+    return matches.withColumn("game", strip_name("name")).join(verdicts, "game", "left").select(
+        "query_id", "id", "name", F.coalesce("n_reviews", F.lit(0)).alias("n_reviews"),
+        F.coalesce("n_flagged_days", F.lit(0)).alias("n_flagged_days"), "avg_rating", "troll_share", "adjusted_rating", "cause",
+    )
 
 
 def enrich_page_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "bombsight", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -52,6 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a fresh folder and read back: computed once, safe from lost executors."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return checkpoint_root(spark).rstrip("/") + f"/{label}-{uuid.uuid4().hex[:12]}"

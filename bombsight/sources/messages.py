@@ -106,11 +106,16 @@ def publish_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.select(*keep, value.alias("value"))
 
 
-def encode_documents(reviews: DataFrame) -> DataFrame:
-    """Enriched reviews as JSON documents with ISO dates and explicit nulls."""
+def document() -> Column:
+    """An enriched review as a JSON document."""
     doc = F.struct(
         "review_id", "game", "name", "platform", "rating",
         F.date_format("date", "yyyy-MM-dd").alias("date"),
         "language", "sentiment", "validity", "review", "compound",
     )
-    return reviews.select("review_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("value"))
+    return F.to_json(doc, {"ignoreNullFields": "false"})
+
+
+def encode_documents(reviews: DataFrame) -> DataFrame:
+    """Enriched reviews as JSON documents with ISO dates and explicit nulls."""
+    return reviews.select("review_id", document().alias("value"))

@@ -99,6 +99,35 @@ def stream_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ENRICHED_SCHEMA).parquet(f"{run}/reviews").select(*E.ENRICHED_COLUMNS)
 
 
+def start_relay(messages: DataFrame, enricher: E.Enricher, run: str, fmt: str = "kafka",
+                options: dict[str, str] | None = None, available_now: bool = True):
+    """Enrich a stream of review messages and publish each as a JSON document.
+
+    ``messages`` may come from ``read_topic`` or a folder; ``fmt`` and ``options`` name the
+    output topic.  The message key is the offset.  Undecodable messages go to the
+    quarantine under ``run``, which also holds the checkpoints.
+    """
+    enriched = enricher.enrich(M.decode_reviews(messages))
+    documents = enriched.select(F.col("msg_offset").cast("string").alias("key"), M.document().alias("value"))
+    return (
+        SK.publish(documents, f"{run}/checkpoint-documents", fmt, options, available_now),
+        SK.append_files(M.quarantine_messages(messages), f"{run}/quarantine", f"{run}/checkpoint-quarantine", None, available_now),
+    )
+
+
+def published_documents(topic: DataFrame) -> DataFrame:
+    """One document per message offset of a topic read back; repeats are dropped."""
+    return topic.groupBy(F.col("key").cast("bigint").alias("msg_offset")).agg(F.max(F.col("value").cast("string")).alias("value"))
+
+
+def relay_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review topic relayed as search documents to a topic kept in files."""
+    run = new_run_dir(spark, "relay-documents")
+    enricher = E.Enricher(*(read_table(spark, data_dir, n) for n in ("language_markers", "lexicon_base", "lexicon_overrides")))
+    _await(*start_relay(SR.read_review_stream(spark, data_dir), enricher, run, "parquet", {"path": f"{run}/documents"}))
+    return published_documents(spark.read.schema("key string, value string").parquet(f"{run}/documents"))
+
+
 def stream_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running space-separated word count of the text topic, complete each trigger."""
     run = new_run_dir(spark, "stream-word-count")

@@ -47,6 +47,17 @@ def append_files(stream: DataFrame, path: str, checkpoint: str, partition_by: li
     return _start(writer, checkpoint, available_now, processing_time)
 
 
+def publish(stream: DataFrame, checkpoint: str, fmt: str = "kafka", options: dict[str, str] | None = None,
+            available_now: bool = True, processing_time: str | None = "3 seconds") -> StreamingQuery:
+    """Append ``key`` and ``value`` to a topic named by ``fmt`` and its ``options``.
+
+    For Kafka the options are ``kafka.bootstrap.servers`` and ``topic``; it may receive a
+    message twice after a restart, so readers keep one message per key.
+    """
+    writer = stream.select("key", "value").writeStream.format(fmt).outputMode("append").options(**(options or {}))
+    return _start(writer, checkpoint, available_now, processing_time)
+
+
 def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/{BATCH_COLUMN}={batch_id}"
 

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from bombsight.sources.tables import MESSAGE_SCHEMA, REVIEW_SCHEMA
 
 
-def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
+def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str, options: dict[str, str] | None = None) -> DataFrame:
     """Kafka review topic from its earliest offset as ``msg_offset, msg_ts, value``."""
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
+        .options(**(options or {}))
         .load()
     )
     return raw.select(
