@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bombsight.functions.plan import broadcast_if_small
 from bombsight.functions.wordlists import collect_small, word_set
 from bombsight.operators.ranking import top_k_per_group
 
@@ -93,3 +94,27 @@ def detect_language_profiles(reviews: DataFrame, profiles: DataFrame, size: int
     return scored.withColumn("language", F.col("_nearest.language")).withColumn(
         "distance", F.col("_nearest.distance")
     ).drop("_nearest")
+
+
+# Share given to an n-gram that a language's profile lacks.
+UNSEEN_SHARE = 0.5 / 10_000
+
+
+def detect_by_ngrams(reviews: DataFrame, ngrams: DataFrame, key: str, review_col: str = "review") -> DataFrame:
+    """``key, language, probability`` of each review by trained n-gram shares (naive Bayes).
+
+    ``ngrams`` has ``lang, ngram, prob`` for one to three letters, with a space where a word
+    begins or ends.  Ties go to the smallest code; a text without a known n-gram is NC.
+    Of repeated entries the largest share counts.  An n-gram that a language lacks adds nothing, as all languages share that term.
+    """
+    parts = F.concat(*[F.regexp_extract_all(profile_text(F.col(review_col)), F.lit(f"(?=(.{{{n}}}))"), 1) for n in (1, 2, 3)])
+    shares = ngrams.groupBy("lang", "ngram").agg(F.max("prob").alias("prob"))
+    weights = broadcast_if_small(shares.select("lang", "ngram", F.log1p(F.col("prob") / UNSEEN_SHARE).alias("weight")))
+    sums = reviews.select(key, F.explode(parts).alias("ngram")).join(weights, "ngram").groupBy(key, "lang").agg(F.sum("weight").alias("s"))
+    best = sums.groupBy(key).agg(
+        F.min(F.struct(-F.round("s", 9), "lang"))["lang"].alias("language"), F.max("s").alias("top"), F.collect_list("s").alias("all")
+    )
+    share = 1 / F.aggregate("all", F.lit(0.0), lambda total, s: total + F.exp(s - F.col("top")))
+    return reviews.select(key).join(best, key, "left").select(
+        key, F.coalesce("language", F.lit(UNDECIDED)).alias("language"), F.when(F.col("top").isNotNull(), share).alias("probability")
+    )

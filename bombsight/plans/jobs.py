@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from bombsight.functions.dates import parse_site_date
 from bombsight.functions.text import clean_text as clean_text_expr
 from bombsight.functions.plan import spread
+from bombsight.functions.text import is_blank
 from bombsight.functions.text import strip as strip_name
 from bombsight.operators import breakdown as BD
 from bombsight.operators import brigades as BR
@@ -24,6 +25,7 @@ from bombsight.operators import details as DT
 from bombsight.operators import enrich as E
 from bombsight.operators import learned as LV
 from bombsight.operators import pages as PG
+from bombsight.operators import scorer as SC
 from bombsight.operators import terms as TM
 from bombsight.operators import timeline as TL
 from bombsight.session import checkpoint_root, new_run_dir
@@ -96,6 +98,23 @@ def detect_language_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.detect_language(_decoded(spark, data_dir), markers).select("msg_offset", "language")
 
 
+def library_language_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every decoded review by trained n-gram profiles."""
+    return LP.detect_by_ngrams(_decoded(spark, data_dir), read_table(spark, data_dir, "language_ngrams"), "msg_offset")
+
+
+def library_sentiment_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polarity and label of English reviews by the full rule set; domain weights replace its entries."""
+    markers, _, overrides = _word_tables(spark, data_dir)
+    rules = read_table(spark, data_dir, "scorer_terms").select("term", "kind", "value")
+    domain = overrides.select("term", F.lit("word").alias("kind"), F.col("valence").alias("value"))
+    entries = rules.join(domain.select("term"), "term", "left_anti").unionByName(domain)
+    reviews = E.detect_language(_decoded(spark, data_dir), markers)
+    scored = SC.rule_polarity(reviews, entries)
+    compound = F.when((F.col("language") == "en") & ~is_blank("review"), F.col("compound"))
+    return E.label_sentiment(scored.withColumn("compound", compound)).select("msg_offset", "language", "compound", "sentiment")
+
+
 def merge_lexicon_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.merge_lexicon(read_table(spark, data_dir, "lexicon_base"), read_table(spark, data_dir, "lexicon_overrides"))
 
