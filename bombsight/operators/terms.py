@@ -99,17 +99,16 @@ def term_counts(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     return terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_occurrences"))
 
 
-def approx_top_terms(reviews: DataFrame, stop_words: DataFrame, k: int = 20) -> DataFrame:
-    """The k most frequent terms.
+def approx_top_terms(reviews: DataFrame, stop_words: DataFrame, k: int = 20, tracked: int = 100_000) -> DataFrame:
+    """The k most frequent terms, estimated by a frequent-items sketch.
 
-    Counts are exact partial aggregates (bounded per task by the vocabulary of
-    a partition, spilled if needed) and the final pick is a bounded
-    top-k (``TakeOrderedAndProject``), so no task holds more than k rows at the
-    end.  Reported counts are doubles, as for an estimate.
+    Each task keeps at most ``tracked`` terms, however large the vocabulary, and a count is
+    off by about 3.5 / ``tracked`` of all occurrences at most.
     """
-    counts = term_counts(reviews, stop_words)
-    return counts.orderBy(F.col("n_occurrences").desc(), F.col("term")).limit(k).select(
-        "term", F.col("n_occurrences").cast("double").alias("n_occurrences")
+    terms = explode_terms(with_terms(reviews.select("review"), stop_words), [], distinct=False)
+    top = terms.agg(F.expr(f"approx_top_k(term, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("term"), F.col("t.count").cast("double").alias("n_occurrences")
     )
 
 
