@@ -16,14 +16,19 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from html.entities import name2codepoint
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bombsight.functions.plan import fence
 
+# Tasks get the code of this module itself, so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The attributes of a tag up to its end; a ">" in a quoted value does not end it.
 TAG_REST = r"""(?:[^>"']++|"[^"]*"|'[^']*'|["'])*+>"""
 INERT = r"<!--.*?(?:-->|$END)|<script\b[^>]*>.*?(?:</script\s*>|$END)"
