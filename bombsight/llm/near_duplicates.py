@@ -5,8 +5,8 @@ Documents are linked when their sets of five-word shingles overlap by a given sh
 1. One pass hashes each text to a HyperMinHash sketch: for each of 150 hash functions the
    smallest value, stored in a byte as its number of leading zeros (two bits) and the six
    bits after them.  Documents with equal sets become one class.
-2. Bands of six registers bring classes together that may be alike.  At a similarity of
-   0.85 the chance that no band agrees is below one in 100,000.
+2. Bands of registers bring classes together that may be alike: 25 of six at a similarity
+   of 0.85, 30 of five at 0.80.  The chance that no band agrees is below one in 100,000.
 3. Within a band's bucket the sketches estimate the similarity, corrected for registers
    that agree by chance.  First only the links of a maximum spanning forest are confirmed on
    the full sets, which joins a group of copies with as many tests as it has members.
@@ -32,8 +32,9 @@ from bombsight.functions.components import connected_components
 from bombsight.llm.text_batches import Runs, Texts, mix, slices, windows, with_text_columns
 
 SHINGLE_WORDS = 5
-BANDS, BAND_REGISTERS = 25, 6
-REGISTERS = BANDS * BAND_REGISTERS
+REGISTERS = 150
+#: Registers that a band may take, and the largest chance that a pair at the threshold shares no band.
+BAND_SIZES, MOST_MISSED = (6, 5, 3, 2, 1), 1e-5
 ZERO_BITS, MANTISSA_BITS = 2, 6
 #: Share of registers of two unlike sets of similar size that agree by chance.
 CHANCE = 0.18 / 2**MANTISSA_BITS
@@ -46,7 +47,7 @@ FILTER_WORDS = 1 << 17
 _RNG = np.random.Generator(np.random.PCG64(4242))
 _XORS = _RNG.integers(0, 1 << 63, REGISTERS, dtype=np.uint64)
 _FACTORS = _RNG.integers(0, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BAND_FACTORS = _RNG.integers(0, 1 << 63, BAND_REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BAND_FACTORS = _RNG.integers(0, 1 << 63, max(BAND_SIZES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(texts: Texts) -> Runs:
@@ -99,14 +100,26 @@ _FIELDS = [
 _SET = ["n_shingles", "set_sum", "set_check"]
 
 
-def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, BANDS, BAND_REGISTERS)
-        keys = mix((rows.astype(np.uint64) * _BAND_FACTORS).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-        ids = np.repeat(batch.column(0).to_numpy(), BANDS)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)], names=["bucket", "class_id"])
+def band_size(percent: int) -> int:
+    """The most registers per band with which pairs at the threshold are still found."""
+    fits = [size for size in BAND_SIZES if (1 - (percent / 100) ** size) ** (REGISTERS // size) <= MOST_MISSED]
+    return max(fits, default=1)
+
+
+def _band_keys(size: int):
+    """A bucket for each band of ``size`` registers of (class_id, sketch)."""
+    bands = REGISTERS // size
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, bands, size)
+            keys = mix((rows.astype(np.uint64) * _BAND_FACTORS[:size]).sum(2, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
+            ids = np.repeat(batch.column(0).to_numpy(), bands)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)], names=["bucket", "class_id"])
+
+    return deal
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list]:
@@ -284,7 +297,7 @@ def find_near_duplicates(docs: DataFrame, folder: str, percent: int = 85) -> Dat
 
     # buckets of two or more classes, in blocks that all hold the bucket's smallest class
     sketches = classes.select("class_id", "sketch")
-    bands = sketches.mapInArrow(_band_keys, "bucket long, class_id long")
+    bands = sketches.mapInArrow(_band_keys(band_size(percent)), "bucket long, class_id long")
     sizes = bands.groupBy("bucket").agg(F.count("*").alias("members"), F.min("class_id").alias("head")).where("members > 1")
     members = stored(bands.join(sizes, "bucket"), "members")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")

@@ -18,6 +18,8 @@ from bombsight.sources.tables import read_table
 
 LEAST_QUALITY = 0.3
 MOST_TOXICITY = 0.5
+#: Share of common word shingles, in a hundred, from which texts are near copies.
+NEAR_COPY_PERCENT = 80
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
-    found = near_duplicates.find_near_duplicates(docs, new_run_dir(spark, "near-duplicates"))
+    found = near_duplicates.find_near_duplicates(docs, new_run_dir(spark, "near-duplicates"), NEAR_COPY_PERCENT)
     copies = found.where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bombsight.llm import (
     fingerprints, licenses, mixing, near_duplicates, packing, quality, rules, toxicity, url_templates, web_archives,
 )
@@ -133,6 +134,17 @@ def test_near_duplicates_around_the_threshold(spark, monkeypatch, block):
     assert {r["doc_id"]: r["component_id"] for r in found} == expected
 
 
+def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
+    """Made-up words: 100 shingles each, 90 in common, so 82 in a hundred of the union."""
+    words = [f"w{i}" for i in range(114)]
+    texts = [" ".join(words[:104]), " ".join(words[10:]), " ".join(f"x{i}" for i in range(104))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()} == {0, 2}
+    for percent in (80, 85):
+        size = near_duplicates.band_size(percent)
+        assert (1 - (percent / 100) ** size) ** (near_duplicates.REGISTERS // size) < 1e-5
+
+
 def test_licenses_are_found_anywhere(spark):
     filler = " ".join(f"word{i}" for i in range(300))
     texts = [f"{filler} {t} {filler}" for t in licenses.TEMPLATES.values()] + [filler, None, "", "licensed reserved released"]
