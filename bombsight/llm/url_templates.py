@@ -1,8 +1,7 @@
 """Filter page addresses by rules and, where none fits, by what is known of similar addresses.
 
-The addresses of a host form a tree of path segments.  Segments that vary (with digits, or
-with many siblings) become wildcards, and branches whose labelled addresses are bad about as
-often are merged.  What remains are templates such as ``example.org/news/*``.  A template is
+The addresses of a host form a tree of path segments.  Segments with digits become
+wildcards, and branches whose labelled addresses are bad about as often are merged.  What remains are templates such as ``example.org/news/*``.  A template is
 rejected when most of its labelled addresses are bad, after smoothing towards the branch
 above it, so that a handful of labels decides nothing.
 """
@@ -13,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEVELS = 3
-MOST_SIBLINGS = 50
 PRIOR_LABELS = 5.0
 WORST_SHARE = 0.5
 
@@ -82,13 +80,13 @@ def template_shares(addresses: DataFrame, folder: str) -> DataFrame:
     for k in range(1, LEVELS + 1):
         children = tree.groupBy("branch", f"s{k}").agg(F.sum("n").alias("own_n"), F.sum("b").alias("own_b"))
         above = children.groupBy("branch").agg(
-            F.count("*").alias("siblings"), F.sum("own_n").alias("all_n"), F.sum("own_b").alias("all_b")
+            F.sum("own_n").alias("all_n"), F.sum("own_b").alias("all_b")
         )
         rest_n, rest_b = F.col("all_n") - F.col("own_n"), F.col("all_b") - F.col("own_b")
         pooled = F.col("all_b") / F.greatest("all_n", F.lit(1))
         error = F.sqrt(pooled * (1 - pooled) * (1 / F.greatest("own_n", F.lit(1)) + 1 / F.greatest(rest_n, F.lit(1))))
         gap = F.abs(F.col("own_b") / F.greatest("own_n", F.lit(1)) - rest_b / F.greatest(rest_n, F.lit(1)))
-        alone = (F.col("siblings") <= MOST_SIBLINGS) & (F.col("own_n") > 0) & (rest_n > 0) & (gap > 2 * error)
+        alone = (F.col("own_n") > 0) & (rest_n > 0) & (gap > 2 * error)
         named = children.join(above, "branch").select(
             "branch", f"s{k}", F.concat("branch", F.lit("/"), F.when(alone, F.col(f"s{k}")).otherwise("*")).alias("merged"), "own_n", "own_b"
         )

@@ -186,6 +186,19 @@ def test_url_rules_and_templates(spark):
     assert found[rows[-2]] == ("example.net/en/", "allow") and found[rows[-1]] == ("net/", "block") and None in found
 
 
+def judged_urls(spark, labels, more=()):
+    """The verdict of each labelled address and of ``more``, without rules."""
+    labelled = spark.createDataFrame(list(labels.items()), "url string, bad int")
+    pages = spark.createDataFrame([(u,) for u in [*labels, *more]], "url string")
+    return {r["url"]: r["verdict"] for r in url_templates.filter_urls(pages, labelled, [], new_run_dir(spark, "t")).collect()}
+
+
+def test_url_sections_stay_apart_among_many(spark):
+    sections = ["casino", *(f"{a}{b}" for a in "abcdefgh" for b in "abcdefgh")]
+    labels = {f"http://h.org/{s}/{i}x": int(s == "casino") for s in sections for i in range(200 if s == "casino" else 2)}
+    assert all(v == ("block" if "casino" in u else "allow") for u, v in judged_urls(spark, labels).items())
+
+
 def test_classifiers_on_held_out_texts(spark):
     """Made-up texts: junk has symbols after each word, toxic ones hold an invented insult."""
     rng = np.random.default_rng(2)
