@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LEVELS = 3
 PRIOR_LABELS = 5.0
 WORST_SHARE = 0.5
 
@@ -42,22 +41,23 @@ def rule_for(rules: list[tuple[str, str]]) -> tuple[Column, Column]:
     return rule, verdict
 
 
-def _segments() -> dict[str, Column]:
-    """The first path segments, those with digits as wildcards; '' beyond the end of the path."""
+def _shape() -> Column:
+    """The path without empty segments, those with digits as wildcards."""
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    names = {}
-    for k in range(1, LEVELS + 1):
-        part = F.coalesce(F.get(parts, F.lit(k - 1)), F.lit(""))
-        names[f"s{k}"] = F.when(part.rlike("[0-9]"), "*").otherwise(part)
-    return names
+    return F.array_join(F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s)), "/")
+
+
+def _smoothed(n: str, b: str, above: Column) -> Column:
+    return (F.col(b) + PRIOR_LABELS * above) / (F.col(n) + PRIOR_LABELS)
 
 
 def template_shares(addresses: DataFrame, folder: str) -> DataFrame:
-    """The smoothed share of bad labels for every combination of host, s1, s2, s3.
+    """The template and smoothed share of bad labels for every combination of host and shape.
 
     ``addresses`` has those columns and ``bad`` (1, 0 or null without a label).  They are
     counted first, so all later steps see one row per combination, however many addresses a
-    host has.  The tree is written to ``folder`` after each level.
+    host has.  The tree is followed level by level while labels can still tell branches
+    apart, and each level is written to ``folder``.
     """
     spark = addresses.sparkSession
 
@@ -65,38 +65,62 @@ def template_shares(addresses: DataFrame, folder: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    keys = ["host", *[f"s{k}" for k in range(1, LEVELS + 1)]]
-    counted = addresses.groupBy(*keys).agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("b"))
-    leaves = stored(counted, "level-0")
+    counted = addresses.groupBy("host", "shape").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("b"))
+    leaves = stored(counted, "leaves")
     total = leaves.agg(F.sum("n").alias("n"), F.sum("b").alias("b")).first()
     overall = ((total["b"] or 0) + 1) / ((total["n"] or 0) + 2)
+    hosts = leaves.groupBy("host").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
+    tree = leaves.join(hosts.select("host", _smoothed("all_n", "all_b", F.lit(overall)).alias("share")), "host")
+    tree = stored(tree.withColumns({"branch": F.col("host"), "open": F.lit(True)}), "level-0")
+    levels = 1
+    while not tree.where("open").isEmpty():
+        tree = stored(_next_level(tree.where("open"), levels - 1), f"level-{levels}")
+        levels += 1
+    done = spark.read.parquet(*[f"{folder}/level-{k}" for k in range(levels)]).where("not open")
+    return done.select("host", "shape", F.col("branch").alias("template"), "share")
 
-    def smoothed(n: str, b: str, above: Column) -> Column:
-        return (F.col(b) + PRIOR_LABELS * above) / (F.col(n) + PRIOR_LABELS)
 
-    hosts = leaves.groupBy("host").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
-    tree = leaves.join(hosts.select("host", smoothed("all_n", "all_b", F.lit(overall)).alias("share")), "host")
-    tree = tree.withColumn("branch", F.col("host"))
-    for k in range(1, LEVELS + 1):
-        children = tree.groupBy("branch", f"s{k}").agg(F.sum("n").alias("own_n"), F.sum("b").alias("own_b"))
-        above = children.groupBy("branch").agg(
-            F.sum("own_n").alias("all_n"), F.sum("own_b").alias("all_b")
-        )
-        rest_n, rest_b = F.col("all_n") - F.col("own_n"), F.col("all_b") - F.col("own_b")
-        pooled = F.col("all_b") / F.greatest("all_n", F.lit(1))
-        error = F.sqrt(pooled * (1 - pooled) * (1 / F.greatest("own_n", F.lit(1)) + 1 / F.greatest(rest_n, F.lit(1))))
-        gap = F.abs(F.col("own_b") / F.greatest("own_n", F.lit(1)) - rest_b / F.greatest(rest_n, F.lit(1)))
-        alone = (F.col("own_n") > 0) & (rest_n > 0) & (gap > 2 * error)
-        named = children.join(above, "branch").select(
-            "branch", f"s{k}", F.concat("branch", F.lit("/"), F.when(alone, F.col(f"s{k}")).otherwise("*")).alias("merged"), "own_n", "own_b"
-        )
-        pools = named.groupBy("merged").agg(F.sum("own_n").alias("pool_n"), F.sum("own_b").alias("pool_b"))
-        named = named.join(pools, "merged").select("branch", f"s{k}", "merged", "pool_n", "pool_b")
-        tree = tree.join(named, ["branch", f"s{k}"]).withColumns(
-            {"share": smoothed("pool_n", "pool_b", F.col("share")), "branch": F.col("merged")}
-        )
-        tree = stored(tree.select(*keys, "n", "b", "share", "branch"), f"level-{k}")
-    return tree.select(*keys, F.col("branch").alias("template"), "share")
+def _next_level(tree: DataFrame, depth: int) -> DataFrame:
+    """``tree`` with branches one segment longer; those that labels cannot divide are completed.
+
+    A branch can be divided while it has good and bad labels on different shapes.  The end of
+    a path counts as a segment of its own.
+    """
+    parts = F.split("shape", "/")
+    rows = tree.withColumn("segment", F.coalesce(F.get(parts, F.lit(depth)), F.lit("")))
+    children = rows.where("n > 0").groupBy("branch", "segment").agg(
+        F.sum("n").alias("own_n"), F.sum("b").alias("own_b"), F.count("*").alias("shapes")
+    )
+    above = children.groupBy("branch").agg(
+        F.sum("own_n").alias("all_n"), F.sum("own_b").alias("all_b"), F.sum("shapes").alias("all_shapes")
+    ).where("all_b > 0 and all_b < all_n and all_shapes > 1")
+
+    rest_n, rest_b = F.col("all_n") - F.col("own_n"), F.col("all_b") - F.col("own_b")
+    pooled = F.col("all_b") / F.col("all_n")
+    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("own_n") + 1 / F.greatest(rest_n, F.lit(1))))
+    gap = F.abs(F.col("own_b") / F.col("own_n") - rest_b / F.greatest(rest_n, F.lit(1)))
+    apart = children.join(above, "branch").where((rest_n > 0) & (gap > 2 * error)).select("branch", "segment", "own_n", "own_b")
+    gone = apart.groupBy("branch").agg(F.sum("own_n").alias("gone_n"), F.sum("own_b").alias("gone_b"))
+    pools = above.join(gone, "branch", "left").select(
+        "branch",
+        (F.col("all_n") - F.coalesce("gone_n", F.lit(0))).alias("pool_n"),
+        (F.col("all_b") - F.coalesce("gone_b", F.lit(0))).alias("pool_b"),
+    )
+
+    divided, alone, ended = F.col("pool_n").isNotNull(), F.col("own_n").isNotNull(), F.col("segment") == ""
+    left = F.when(F.col("shape") == "", 0).otherwise(F.size(parts) - depth)
+    longer = F.concat("branch", F.lit("/"), F.when(alone, F.col("segment")).otherwise("*"))
+    share = F.when(alone, _smoothed("own_n", "own_b", F.col("share"))).when(
+        divided, _smoothed("pool_n", "pool_b", F.col("share"))
+    )
+    return rows.join(pools, "branch", "left").join(apart, ["branch", "segment"], "left").select(
+        "host", "shape", "n", "b",
+        share.otherwise(F.col("share")).alias("share"),
+        F.when(ended, F.col("branch")).when(divided, longer).otherwise(
+            F.concat("branch", F.repeat(F.lit("/*"), left))
+        ).alias("branch"),
+        (divided & ~ended).alias("open"),
+    )
 
 
 def filter_urls(urls: DataFrame, labelled: DataFrame, rules: list[tuple[str, str]], folder: str) -> DataFrame:
@@ -106,12 +130,12 @@ def filter_urls(urls: DataFrame, labelled: DataFrame, rules: list[tuple[str, str
     with these names are replaced.  Null and unparsable addresses share the empty host and
     are judged like any other; repeated rows all stay.  ``folder`` is a new shared one.
     """
-    made = ["host", "path", "rule", "verdict", "template", "share", "bad", *[f"s{k}" for k in range(1, LEVELS + 1)]]
-    rows = with_host_and_path(urls.drop(*made)).withColumns(_segments())
-    known = with_host_and_path(labelled.select("url", F.col("bad").cast("int").alias("bad"))).withColumns(_segments())
-    keys = ["host", *[f"s{k}" for k in range(1, LEVELS + 1)]]
+    made = ["host", "path", "rule", "verdict", "template", "share", "bad", "shape"]
+    rows = with_host_and_path(urls.drop(*made)).withColumn("shape", _shape())
+    known = with_host_and_path(labelled.select("url", F.col("bad").cast("int").alias("bad"))).withColumn("shape", _shape())
+    keys = ["host", "shape"]
     seen = rows.select(*keys, F.lit(None).cast("int").alias("bad")).union(known.select(*keys, "bad"))
     rule, verdict = rule_for(rules)
     learned = F.when(F.col("share") >= WORST_SHARE, "block").otherwise("allow")
     judged = rows.join(template_shares(seen, folder), keys, "left").withColumns({"rule": rule, "verdict": F.coalesce(verdict, learned)})
-    return judged.drop(*keys[1:])
+    return judged.drop("shape")

@@ -199,6 +199,13 @@ def test_url_sections_stay_apart_among_many(spark):
     assert all(v == ("block" if "casino" in u else "allow") for u, v in judged_urls(spark, labels).items())
 
 
+def test_url_sections_below_dates_are_told_apart(spark):
+    labels = {f"http://h.org/2024/05/{i}/{s}/x": int(s == "casino") for s in ("casino", "news") for i in range(10, 30)}
+    more = ["http://h.org/2023/01/02/casino/x", "http://h.org/2023/01/02/casino/x/y/z", "http://h.org/2023/01/02/news/y"]
+    found = judged_urls(spark, labels, more)
+    assert all(v == ("block" if "casino" in u else "allow") for u, v in found.items())
+
+
 def test_classifiers_on_held_out_texts(spark):
     """Made-up texts: junk has symbols after each word, toxic ones hold an invented insult."""
     rng = np.random.default_rng(2)
