@@ -3,7 +3,8 @@
 The addresses of a host form a tree of path segments.  Segments with digits become
 wildcards, and branches whose labelled addresses are bad about as often are merged.  What remains are templates such as ``example.org/news/*``.  A template is
 rejected when most of its labelled addresses are bad, after smoothing towards the branch
-above it, so that a handful of labels decides nothing.
+that it split off from, so that a handful of labels decides nothing.  Where nothing splits
+off, the share is carried down unchanged, as the same labels must not count again.
 """
 
 from __future__ import annotations
@@ -105,13 +106,14 @@ def _next_level(tree: DataFrame, depth: int) -> DataFrame:
         "branch",
         (F.col("all_n") - F.coalesce("gone_n", F.lit(0))).alias("pool_n"),
         (F.col("all_b") - F.coalesce("gone_b", F.lit(0))).alias("pool_b"),
+        F.col("gone_n").isNotNull().alias("splits"),
     )
 
     divided, alone, ended = F.col("pool_n").isNotNull(), F.col("own_n").isNotNull(), F.col("segment") == ""
     left = F.when(F.col("shape") == "", 0).otherwise(F.size(parts) - depth)
     longer = F.concat("branch", F.lit("/"), F.when(alone, F.col("segment")).otherwise("*"))
     share = F.when(alone, _smoothed("own_n", "own_b", F.col("share"))).when(
-        divided, _smoothed("pool_n", "pool_b", F.col("share"))
+        F.col("splits"), _smoothed("pool_n", "pool_b", F.col("share"))
     )
     return rows.join(pools, "branch", "left").join(apart, ["branch", "segment"], "left").select(
         "host", "shape", "n", "b",

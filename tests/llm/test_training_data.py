@@ -206,6 +206,13 @@ def test_url_sections_below_dates_are_told_apart(spark):
     assert all(v == ("block" if "casino" in u else "allow") for u, v in found.items())
 
 
+def test_few_url_labels_decide_nothing(spark):
+    labels = {f"http://clean.org/a/{i}": int(i < 3) for i in range(40)} | {"http://one.org/a/b/c": 1}
+    labels |= {f"http://few.org/a/b/{s}/d/e": int(s != "z") for s in "xyz"}
+    found = judged_urls(spark, labels, ["http://one.org/a/b/d", "http://one.org/", "http://few.org/a"])
+    assert set(found.values()) == {"allow"}
+
+
 def test_classifiers_on_held_out_texts(spark):
     """Made-up texts: junk has symbols after each word, toxic ones hold an invented insult."""
     rng = np.random.default_rng(2)
