@@ -153,6 +153,26 @@ def test_licenses_are_found_anywhere(spark):
     assert found == dict(enumerate(licenses.TEMPLATES))
 
 
+def test_license_versions_are_told_apart(spark):
+    header = (
+        "# This {} is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License"
+        " as published by\n# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version."
+    )
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0 notice",
+        header.format("program", "", 2): "GPL-2.0 header",
+        header.format("program", "", 3): "GPL-3.0 header",
+        header.format("library", "Lesser ", 2.1): "LGPL-2.1 header",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0 full notice",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": "CC-BY-3.0 full notice",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": "MPL-2.0 notice",
+        "To the extent possible under law, A. B. has waived all copyright and related or neighboring rights to this.": "CC0-1.0 notice",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r["doc_id"], r["license"]) for r in licenses.find_licenses(docs).collect())
+    assert found == list(enumerate(texts.values()))
+
+
 def test_mixing_reaches_the_target_shares(spark):
     docs = spark.range(20_000).select(
         F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source")
