@@ -39,10 +39,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    found = near_duplicates.find_near_duplicates(docs, new_run_dir(spark, "near-duplicates"), NEAR_COPY_PERCENT)
-    copies = found.where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies, the one with the smallest id.
+
+    Ids may repeat, so rows are told apart by a key of their own.  Of texts without words,
+    which are copies of nothing, one row for each id and text stays.
+    """
+    folder = new_run_dir(spark, "near-duplicates")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(f"{folder}-rows")
+    rows = spark.read.parquet(f"{folder}-rows")
+    found = near_duplicates.find_near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), folder, NEAR_COPY_PERCENT)
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    blank = F.when(~F.col("text").rlike(r"[^ \t-\r]"), F.col("text"))
+    placed = found.select(F.col("doc_id").alias("row_key"), group.alias("group")).join(
+        rows.select("row_key", "doc_id", blank.alias("blank")), "row_key"
+    )
+    own_id = F.when(F.col("group").isNull(), F.col("doc_id")).alias("own_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    chosen = placed.groupBy("group", own_id, "blank").agg(first).select("first.row_key")
+    return rows.join(chosen, "row_key", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -145,6 +145,14 @@ def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
         assert (1 - (percent / 100) ** size) ** (near_duplicates.REGISTERS // size) < 1e-5
 
 
+def test_corpus_decides_copies_by_row(spark):
+    """Made-up texts: a row taken in twice, and an id with a copy and a text of its own."""
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(1, one), (1, one), (2, one), (2, two), (3, three), (4, ""), (4, ""), (5, ""), (6, None), (6, None), (None, three)]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, one), (2, two), (3, three), (4, ""), (5, ""), (6, None)])
+
+
 def test_licenses_are_found_anywhere(spark):
     filler = " ".join(f"word{i}" for i in range(300))
     texts = [f"{filler} {t} {filler}" for t in licenses.TEMPLATES.values()] + [filler, None, "", "licensed reserved released"]
