@@ -62,3 +62,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return checkpoint_root(spark).rstrip("/") + f"/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself and no longer reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
