@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bombsight.llm import (
-    fingerprints, licenses, mixing, near_duplicates, packing, quality, rules, toxicity, url_templates, web_archives,
+    decontamination, fingerprints, licenses, mixing, near_duplicates, packing, quality, rules, spelling, toxicity, url_templates,
+    vector_codes, web_archives,
 )
 from bombsight.llm.labelled import held_out
 from bombsight.session import new_run_dir
@@ -90,3 +91,23 @@ def filter_page_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_licenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices in every document."""
     return licenses.find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def compress_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, with its error and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+    return coded.withColumn("codebooks_sha256", F.lit(vector_codes.books_digest(books)))
+
+
+def benchmark_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its words lie in passages of which benchmark items."""
+    found = decontamination.find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "item_ids",
+    )
+
+
+def spelling_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent long words of all documents, each with the common spelling it is a variant of."""
+    return spelling.group_spellings(read_table(spark, data_dir, "documents"))
