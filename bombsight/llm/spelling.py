@@ -37,11 +37,13 @@ ALPHABET = np.frombuffer((ascii_lowercase + "".join(map(chr, range(0xC0, 0x100))
 #: Longer words share the filters of this length.
 LONGEST_SHARD = 32
 #: A length with more words gets several filters.
-FILTER_WORDS = 4_000_000
+FILTER_WORDS = 1_000_000
 WORDS_PER_BLOCK = 2  # of 64 bits
 #: Blocks broadcast at a time, 64 MB; a larger vocabulary takes several passes.
 PASS_BLOCKS = 8_000_000
 PROBES_AT_ONCE = 1 << 19
+#: Words whose edits one task generates, a few seconds of work.
+TASK_WORDS = 50_000
 
 _RNG = np.random.Generator(np.random.PCG64(20240613))
 _LETTERS = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -95,6 +97,7 @@ def _sums(letters: np.ndarray) -> np.ndarray:
 class Shards:
     """How the Bloom filters share the vocabulary: per length the number of the first filter, and per filter its blocks."""
 
+    words: int
     first: np.ndarray
     blocks: np.ndarray
 
@@ -102,7 +105,7 @@ class Shards:
     def for_counts(cls, counts: np.ndarray) -> Shards:
         filters = -(-counts // FILTER_WORDS)
         each = counts // np.maximum(filters, 1) // WORDS_PER_BLOCK + 1
-        return cls(np.concatenate([[0], np.cumsum(filters)]), np.repeat(each, filters))
+        return cls(int(counts.sum()), np.concatenate([[0], np.cumsum(filters)]), np.repeat(each, filters))
 
     def of(self, length: int, keys: np.ndarray) -> np.ndarray:
         """The filter of each key among words of one length, -1 where this length has none."""
@@ -212,6 +215,7 @@ def near_pairs(vocabulary: DataFrame) -> DataFrame:
     """
     shards, filters = word_filters(vocabulary)
     filters, context, hits = stored(filters, "word-filters"), vocabulary.sparkSession.sparkContext, None
+    words = vocabulary.select("word").repartition(shards.words // TASK_WORDS + 1)
     for start, end in shards.passes():
         chosen = filters.where(F.col("shard").between(start, end - 1)).collect()
         loaded = context.broadcast({row["shard"]: bytes(row["blocks"]) for row in chosen})
@@ -222,7 +226,7 @@ def near_pairs(vocabulary: DataFrame) -> DataFrame:
                 for letters in _by_length(batch["word"]):
                     yield from _probe(letters, shards, known)
 
-        found = vocabulary.select("word").mapInArrow(probe, "source bigint, key bigint, at int, letter string")
+        found = words.mapInArrow(probe, "source bigint, key bigint, at int, letter string")
         hits = found if hits is None else hits.unionByName(found)
     if hits is None:
         return vocabulary.select("word", "n", F.col("word").alias("near"), F.col("n").alias("near_n"))  # no words
