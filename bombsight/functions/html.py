@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import re
 import sys
-from html.entities import name2codepoint
+from html.entities import html5
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -35,9 +35,14 @@ INERT = r"<!--.*?(?:-->|$END)|<script\b[^>]*>.*?(?:</script\s*>|$END)"
 INERT_RE = "(?is)" + INERT.replace("$END", r"\z")
 CLASS_ATTRIBUTE = re.compile(r"""\sclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I | re.A)
 
-# Named character references decoded in element text.
-NAMED_ENTITIES = {"apos": "'"} | {name: chr(code) for name, code in name2codepoint.items()} | {"nbsp": " "}
-ENTITY_RE = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
+# Character references decoded in element text: names with their semicolon, where they need one,
+# and the numbers that mean a Windows-1252 character instead of a control character.
+NAMED_ENTITIES = dict(html5) | {
+    str(code): bytes([code]).decode("cp1252") for code in range(128, 160) if code not in (0x81, 0x8D, 0x8F, 0x90, 0x9D)
+}
+# Old names that also count without a semicolon, even with letters after them.
+BARE_ENTITIES = {name: text for name, text in html5.items() if not name.endswith(";")}
+ENTITY_RE = r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;?)"
 
 ROW = "tr"
 ELEMENTS_TYPE = (
@@ -148,20 +153,25 @@ def outer_of(fragment: Column, element: Column) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode named and numeric character references; unknown names stay."""
+    """Decode named and numeric character references as browsers do; unknown names stay."""
     pieces = F.split(text, ENTITY_RE, -1)
     refs = F.regexp_extract_all(text, F.lit(ENTITY_RE), 0)
-    table = F.from_json(F.lit(json.dumps(NAMED_ENTITIES)), "map<string,string>")  # one constant, not one per name
+    # each table is one constant, not one per name
+    table, bare = (F.from_json(F.lit(json.dumps(names)), "map<string,string>") for names in (NAMED_ENTITIES, BARE_ENTITIES))
+    bare_lengths = sorted({len(name) for name in BARE_ENTITIES}, reverse=True)
 
     def decode_one(ref):
-        body = F.substring(ref, 2, F.length(ref) - 2)
-        hex_code = F.when(body.rlike("^#[xX]"), F.conv(F.substring(body, 3, 100), 16, 10))
-        dec_code = F.when(body.rlike("^#[0-9]"), F.substring(body, 2, 100))
+        body = F.substring(ref, 2, F.length(ref))
+        digits = F.rtrim(body, F.lit(";"))
+        hex_code = F.when(body.rlike("^#[xX]"), F.conv(F.substring(digits, 3, 100), 16, 10))
+        dec_code = F.when(body.rlike("^#[0-9]"), F.substring(digits, 2, 100))
         code = F.coalesce(hex_code, dec_code).try_cast("bigint")
         as_char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
         valid = code.isNotNull() & (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        numeric = F.when(valid, as_char).otherwise(F.lit("�"))
-        return F.when(body.startswith("#"), numeric).otherwise(F.coalesce(F.try_element_at(table, body), ref))
+        numeric = F.when(code.between(128, 159), F.coalesce(F.try_element_at(table, code.cast("string")), as_char)).when(valid, as_char)
+        beginnings = [F.concat(F.try_element_at(bare, F.substring(body, 1, n)), F.substring(body, n + 1, F.length(body))) for n in bare_lengths]
+        named = F.coalesce(F.try_element_at(table, body), *beginnings, ref)
+        return F.when(body.startswith("#"), F.coalesce(numeric, F.lit("�"))).otherwise(named)
 
     decoded = F.transform(refs, decode_one)
     joined = F.zip_with(pieces, decoded, lambda p, d: F.concat(p, F.coalesce(d, F.lit(""))))

@@ -21,7 +21,7 @@ from bombsight.session import new_run_dir, stored
 
 #: Groups that share a prefix item from which on it is worthwhile to join them by drawn sets first.
 CROWD = 30
-DRAWS = 4
+DRAWS = 2
 
 
 def _alike(one: str, other: str, percent: int) -> Column:

@@ -8,12 +8,15 @@ reviewer, and the groups are the connected components of these links.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bombsight.functions.components import connected_components
+from bombsight.functions.plan import broadcast_if_small
 from bombsight.operators.timeline import DEFAULT_RULE, BombRule, bomb_rows
-from bombsight.session import new_run_dir
+from bombsight.session import new_run_dir, stored
 
 
 def brigade_accounts(reviews: DataFrame, min_reviews: int = 2, rule: BombRule = DEFAULT_RULE) -> DataFrame:
@@ -61,6 +64,62 @@ def brigade_components(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> Dat
     return labels.join(sizes, "component").select("name", "component", "component_size")
 
 
+#: Members with up to this many times the fewest hits leave together.
+PEEL_FACTOR = 1.1
+LEAST_DENSITY = 2.0
+
+
+def _with_degrees(hits: DataFrame) -> DataFrame:
+    """``hits`` with the number of hits of their account and of their day, stored."""
+    for member in ("name", "day"):
+        degrees = stored(hits.groupBy(member).agg(F.count(F.lit(1)).alias(f"{member}_hits")), f"{member}-hits")
+        hits = hits.join(broadcast_if_small(degrees), member)
+    return stored(hits.select("name", "day", "name_hits", "day_hits"), "brigade-hits")
+
+
+def densest_group(hits: DataFrame) -> tuple[DataFrame | None, float]:
+    """The hits of a group of accounts and days whose density is at least 0.4 of the greatest, and its density.
+
+    In every round the members with the fewest hits leave, and all with no more hits than the present
+    density, which only thin the group out.  The densest state on the way is the answer: the fewest
+    hits are never more than twice the density, so when the first member of the very best group
+    leaves, the density is at least 1 / (2 * ``PEEL_FACTOR``) of that group's.
+    """
+    best, best_density, left = None, 0.0, hits
+    while True:
+        left = _with_degrees(left.select("name", "day"))
+        share = (1 / F.col("name_hits") + 1 / F.col("day_hits"))
+        n_hits, members, fewest = left.agg(F.count(F.lit(1)), F.sum(share), F.min(F.least("name_hits", "day_hits"))).first()
+        if not n_hits:
+            return best, best_density
+        density = n_hits / round(members)
+        if density > best_density:
+            best, best_density = left, density
+        leaving = max(PEEL_FACTOR * fewest, density)
+        left = left.where(F.least("name_hits", "day_hits") > leaving)
+
+
+def dense_brigades(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
+    """brigade, name, game, date and density: tight groups of accounts that hit the same flagged days.
+
+    The density of a group is its hits divided by its accounts and days.  The densest group is
+    brigade 1; its accounts leave, and the next is sought among the others with all days open
+    again, until a group has fewer than ``LEAST_DENSITY`` hits per member.
+    """
+    rows = bomb_rows(reviews, rule).where("is_bomb").select("name", F.struct("game", "date").alias("day")).distinct()
+    hits, found = stored(rows, "bomb-hits"), None
+    for number in count(1):
+        group, density = densest_group(hits)
+        if density < LEAST_DENSITY:
+            break
+        part = group.select(F.lit(number).alias("brigade"), "name", "day.game", "day.date", F.lit(density).alias("density"))
+        found = part if found is None else found.unionByName(part)
+        hits = stored(hits.join(broadcast_if_small(stored(group.select("name").distinct(), "brigade-names")), "name", "left_anti"), "bomb-hits")
+    if found is None:
+        return hits.limit(0).select(F.lit(0).alias("brigade"), "name", "day.game", "day.date", F.lit(0.0).alias("density"))
+    return found
+
+
 BRIGADE_ACCOUNTS_SQL = """
 WITH t AS (
   SELECT game, date, count(*) AS n, count_if(rating < 3) AS n_low FROM review_index

@@ -8,7 +8,7 @@ comparing every query with every game.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bombsight.functions.text import is_blank, strip
@@ -86,6 +86,51 @@ def search_catalog(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     return matched.select("query_id", "id", "name", F.col("platforms.name").alias("platform_names"))
 
 
+MOST_ERRORS = 2
+
+
+def _name_parts(length: Column, errors: int) -> Column:
+    """Number, start (from 1) and length of ``errors`` + 1 nearly equal parts of a name of ``length``."""
+    parts = errors + 1
+    size = F.floor(length / parts).cast("int")
+    return F.array(*[
+        F.struct(
+            F.lit(part).alias("part"),
+            (part * size + F.greatest(F.lit(0), part - (parts - length % parts)) + 1).cast("int").alias("start"),
+            (size + F.when(length % parts >= parts - part, 1).otherwise(0)).alias("size"),
+        )
+        for part in range(parts)
+    ])
+
+
+def resolve_game_names(queries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The catalog games whose whole name is nearest to a typed one, with at most two typing errors.
+
+    An error is one inserted, deleted or replaced character; there must be fewer than half as many
+    as the query has characters.  A name cut into one part more than the errors allowed keeps at
+    least one part whole, moved by no more than the errors.  So names are indexed by their
+    parts and a query looks up its own pieces: no pair without a common part is compared.
+    """
+    typed = queries.where(~is_blank("query")).select("query_id", F.lower(strip("query")).alias("typed"))
+    typed = typed.withColumn("length", F.char_length("typed"))
+    names = catalog.select("id", "name", F.lower(strip("name")).alias("known")).withColumn("known_length", F.char_length("known"))
+    found = None
+    for errors in range(MOST_ERRORS + 1):
+        allowed = F.least(F.lit(MOST_ERRORS), F.floor((F.col("length") - 1) / 2)) == errors
+        lengths = F.explode(F.sequence(F.col("length") - errors, F.col("length") + errors))
+        sought = typed.where(allowed).select("query_id", "typed", lengths.alias("known_length"))
+        sought = sought.select("*", F.inline(_name_parts(F.col("known_length"), errors)))
+        moved = sought.select("*", F.explode(F.sequence(F.lit(-errors), F.lit(errors))).alias("by")).where(F.col("start") + F.col("by") >= 1)
+        pieces = moved.select("query_id", "typed", "known_length", "part", F.substring("typed", F.col("start") + F.col("by"), F.col("size")).alias("piece"))
+        index = names.where(F.col("known_length") > errors).select("*", F.inline(_name_parts(F.col("known_length"), errors)))
+        index = index.select("id", "name", "known", "known_length", "part", F.substring("known", F.col("start"), F.col("size")).alias("piece"))
+        met = pieces.join(index, ["known_length", "part", "piece"]).select("query_id", "typed", "id", "name", "known").distinct()
+        part = met.withColumn("n_errors", F.levenshtein("typed", "known")).where(F.col("n_errors") <= errors)
+        found = part if found is None else found.unionByName(part)
+    fewest = F.min("n_errors").over(Window.partitionBy("query_id"))
+    return found.withColumn("fewest", fewest).where("n_errors = fewest").select("query_id", "id", "name", "n_errors")
+
+
 def catalog_review_coverage(catalog: DataFrame, platform_names: DataFrame, reviews: DataFrame) -> DataFrame:
     """Stored review counts for every supported (game, platform), zeros included."""
     pairs = supported_platforms(catalog, platform_names).select(strip("name").alias("game"), "platform").distinct()

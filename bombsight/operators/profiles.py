@@ -27,9 +27,14 @@ def profile_text(review: Column) -> Column:
     return F.concat(F.lit(" "), body, F.lit(" "))
 
 
+def overlapping(text: Column, size: int) -> Column:
+    """All substrings of ``size`` characters; each match consumes one character, so none begins within one."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
+
+
 def trigrams(text: Column) -> Column:
     """All overlapping 3-character substrings of ``text``, found in one pass over it."""
-    return F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))"), 1)
+    return overlapping(text, 3)
 
 
 def train_language_profiles(reviews: DataFrame, language_markers: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
@@ -107,7 +112,7 @@ def detect_by_ngrams(reviews: DataFrame, ngrams: DataFrame, key: str, review_col
     begins or ends.  Ties go to the smallest code; a text without a known n-gram is NC.
     Of repeated entries the largest share counts.  An n-gram that a language lacks adds nothing, as all languages share that term.
     """
-    parts = F.concat(*[F.regexp_extract_all(profile_text(F.col(review_col)), F.lit(f"(?=(.{{{n}}}))"), 1) for n in (1, 2, 3)])
+    parts = F.concat(*[overlapping(profile_text(F.col(review_col)), n) for n in (1, 2, 3)])
     shares = ngrams.groupBy("lang", "ngram").agg(F.max("prob").alias("prob"))
     weights = broadcast_if_small(shares.select("lang", "ngram", F.log1p(F.col("prob") / UNSEEN_SHARE).alias("weight")))
     sums = reviews.select(key, F.explode(parts).alias("ngram")).join(weights, "ngram").groupBy(key, "lang").agg(F.sum("weight").alias("s"))

@@ -21,13 +21,16 @@ from bombsight.operators import breakdown as BD
 from bombsight.operators import brigades as BR
 from bombsight.operators import profiles as LP
 from bombsight.operators import catalog as CA
+from bombsight.operators import copies as CP
 from bombsight.operators import details as DT
 from bombsight.operators import enrich as E
+from bombsight.operators import episodes as EP
 from bombsight.operators import learned as LV
 from bombsight.operators import pages as PG
 from bombsight.operators import scorer as SC
 from bombsight.operators import terms as TM
 from bombsight.operators import timeline as TL
+from bombsight.operators import trust as TR
 from bombsight.session import checkpoint_root, new_run_dir
 from bombsight.sources import messages as M
 from bombsight.sources import review_table as RT
@@ -194,6 +197,22 @@ def bomb_spread_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return TL.bomb_spread(review_index(spark, data_dir))
 
 
+def copied_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CP.copied_reviews(review_index(spark, data_dir))
+
+
+def bomb_episodes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EP.bomb_episodes(review_index(spark, data_dir))
+
+
+def reviewer_trust_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.reviewer_trust(review_index(spark, data_dir))
+
+
+def rating_intervals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.rating_intervals(review_index(spark, data_dir))
+
+
 def learned_validity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return LV.learned_validity(review_index(spark, data_dir))
 
@@ -299,6 +318,10 @@ def search_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return CA.search_catalog(read_table(spark, data_dir, "catalog_queries"), catalog_games(spark, data_dir))
 
 
+def resolve_game_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CA.resolve_game_names(read_table(spark, data_dir, "catalog_queries"), catalog_games(spark, data_dir))
+
+
 def game_platforms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return CA.game_platforms(catalog_games(spark, data_dir))
 
@@ -470,14 +493,19 @@ def game_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def enrich_page_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews of the latest stored pages, enriched and appended to the review table."""
+def enriched_page_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews of the latest stored pages, enriched, with the ids they would have as messages."""
     pages = game_pages(spark, data_dir)
     extracted = PG.extract_reviews(PG.review_blocks(PG.only_latest(pages, pages))).where(F.col("rating").isNotNull())
     extracted = extracted.withColumn(
         "review_id", M.review_identity(F.col("game"), F.col("name"), F.col("date"), F.col("rating"), F.col("review"), F.col("platform"))
     )
-    enriched = _enricher(spark, data_dir).enrich(extracted, keep=["page_id", "pos", "review_id", "game", "platform", "name", "rating"])
+    return _enricher(spark, data_dir).enrich(extracted, keep=["page_id", "pos", "review_id", "game", "platform", "name", "rating"])
+
+
+def enrich_page_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews of the latest stored pages, enriched and appended to the review table."""
+    enriched = enriched_page_reviews(spark, data_dir)
     run = new_run_dir(spark, "enrich-page-reviews")
     enriched.write.mode("append").parquet(f"{run}/page_reviews")
     back = spark.read.parquet(f"{run}/page_reviews")
@@ -497,6 +525,10 @@ def brigade_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return BR.brigade_components(review_index(spark, data_dir))
 
 
+def dense_brigades_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return BR.dense_brigades(review_index(spark, data_dir))
+
+
 def train_language_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return LP.train_language_profiles(spread(review_index(spark, data_dir)), read_table(spark, data_dir, "language_markers"))
 

@@ -64,7 +64,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return checkpoint_root(spark).rstrip("/") + f"/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
 def remove_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job wrote itself and no longer reads."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+    files, place = file_system(spark, path)
+    files.delete(place, True)

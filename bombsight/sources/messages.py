@@ -42,12 +42,14 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """Add ``reason`` (null when the message decodes) and the decoded fields.
 
     The parser stops after the first complete value, so a message is parsed as the first
-    of two list elements: text after it then makes the list invalid or longer.  Repeated
+    of two list elements: text after it then makes the list invalid or longer.  The second is
+    a hash of the message, which no message can hold itself.  Repeated
     keys are valid JSON; the session is set to accept them and the last one counts.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    pair = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"#end"]')))
-    whole = F.try_variant_get(pair, "$[1]", "string").eqNullSafe("#end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    end = F.concat(F.lit("#"), F.xxhash64("value"))
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"'), end, F.lit('"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(end) & F.try_variant_get(pair, "$[2]", "variant").isNull()
     value = F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
     staged = messages.select("msg_offset", "msg_ts", "value", value.alias("_v"))
     v = F.col("_v")

@@ -9,6 +9,8 @@ object resumes where it stopped.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,10 +19,11 @@ from bombsight.operators import breakdown as BD
 from bombsight.operators import enrich as E
 from bombsight.operators import terms as TM
 from bombsight.operators import timeline as TL
+from bombsight.plans import jobs as J
 from bombsight.session import new_run_dir
 from bombsight.sources import messages as M
 from bombsight.sources import review_table as RT
-from bombsight.sources.tables import MESSAGE_SCHEMA, read_table
+from bombsight.sources.tables import MESSAGE_SCHEMA, REVIEW_COLUMNS, read_table, review_index, review_messages
 from bombsight.streaming import sinks as SK
 from bombsight.streaming import sources as SR
 
@@ -46,6 +49,10 @@ RAW_SCHEMA = T.StructType(
 )
 
 
+def _enricher(spark: SparkSession, data_dir: str) -> E.Enricher:
+    return E.Enricher(*(read_table(spark, data_dir, n) for n in ("language_markers", "lexicon_base", "lexicon_overrides")))
+
+
 def _await(*queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -76,12 +83,24 @@ def stream_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{run}/quarantine")
 
 
+def stream_table(run: str) -> str:
+    """Catalog name of the review table that belongs to a run folder."""
+    return "reviews_" + hashlib.sha256(run.encode()).hexdigest()[:16]
+
+
 def start_enrichment(spark: SparkSession, messages: DataFrame, enricher: E.Enricher, run: str,
-                     available_now: bool = True):
-    """Start the two sinks of stream enrichment: reviews (by game) and quarantine."""
+                     available_now: bool = True, table: str | None = None):
+    """Start the two sinks of stream enrichment: the review table and the quarantine.
+
+    ``table`` is a catalog table as ``ensure_review_table`` creates it; batch jobs may append to it
+    too.  By default it is created when missing at ``<run>/reviews``, with message offsets.  Start
+    again with the same ``run`` to go on where the stream stopped.
+    """
+    if table is None:
+        table = stream_table(run)
+        RT.ensure_review_table(spark, table, f"{run}/reviews", ENRICHED_SCHEMA)
     enriched = enricher.enrich(M.decode_reviews(messages)).select(*E.ENRICHED_COLUMNS)
-    enriched = RT.distribute_by_game(enriched)
-    reviews = SK.append_files(enriched, f"{run}/reviews", f"{run}/checkpoint-reviews", [RT.PARTITION_COLUMN], available_now)
+    reviews = SK.append_to_table(enriched, table, f"{run}/staged-reviews", f"{run}/checkpoint-reviews", available_now)
     rejects = SK.append_files(M.quarantine_messages(messages), f"{run}/quarantine", f"{run}/checkpoint-quarantine",
                               None, available_now)
     return reviews, rejects
@@ -90,13 +109,29 @@ def start_enrichment(spark: SparkSession, messages: DataFrame, enricher: E.Enric
 def stream_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and enrich the topic continuously into the review table."""
     run = new_run_dir(spark, "stream-enrich")
-    enricher = E.Enricher(
-        read_table(spark, data_dir, "language_markers"),
-        read_table(spark, data_dir, "lexicon_base"),
-        read_table(spark, data_dir, "lexicon_overrides"),
-    )
-    _await(*start_enrichment(spark, SR.read_review_stream(spark, data_dir), enricher, run))
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(f"{run}/reviews").select(*E.ENRICHED_COLUMNS)
+    _await(*start_enrichment(spark, SR.read_review_stream(spark, data_dir), _enricher(spark, data_dir), run))
+    return RT.current_rows(spark, stream_table(run)).select(*E.ENRICHED_COLUMNS)
+
+
+def shared_review_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One review table filled by batch jobs and by a stream that is stopped and started again.
+
+    Stored reviews are appended first.  The topic arrives in two parts: the stream takes the first
+    and stops, the reviews of stored pages are appended meanwhile, and the stream goes on from its
+    checkpoint.  Small files are gathered last.
+    """
+    run = new_run_dir(spark, "shared-review-table")
+    table, topic, enricher = stream_table(run), f"{run}/topic/review_messages.parquet", _enricher(spark, data_dir)
+    RT.ensure_review_table(spark, table, f"{run}/reviews")
+    messages, pages = review_messages(spark, data_dir), J.enriched_page_reviews(spark, data_dir)
+    middle = messages.agg(F.percentile_approx("msg_offset", 0.5)).first()[0] or 0
+    arrivals = [(review_index(spark, data_dir), F.col("msg_offset") <= middle), (pages.select(*REVIEW_COLUMNS), F.col("msg_offset") > middle)]
+    for batch, part in arrivals:
+        RT.append_to_table(spark, batch, table)
+        messages.where(part).write.mode("append").parquet(topic)
+        _await(*start_enrichment(spark, SR.read_review_stream(spark, f"{run}/topic"), enricher, f"{run}/stream", table=table))
+    RT.gather_small_files(spark, table)
+    return spark.table(table).select(*REVIEW_COLUMNS)
 
 
 def start_relay(messages: DataFrame, enricher: E.Enricher, run: str, fmt: str = "kafka",
@@ -123,7 +158,7 @@ def published_documents(topic: DataFrame) -> DataFrame:
 def relay_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review topic relayed as search documents to a topic kept in files."""
     run = new_run_dir(spark, "relay-documents")
-    enricher = E.Enricher(*(read_table(spark, data_dir, n) for n in ("language_markers", "lexicon_base", "lexicon_overrides")))
+    enricher = _enricher(spark, data_dir)
     _await(*start_relay(SR.read_review_stream(spark, data_dir), enricher, run, "parquet", {"path": f"{run}/documents"}))
     return published_documents(spark.read.schema("key string, value string").parquet(f"{run}/documents"))
 

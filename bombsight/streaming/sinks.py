@@ -1,7 +1,9 @@
 """Replay-safe streaming sinks.
 
 * Append streams use the Parquet file sink with a checkpoint: a restart never
-  repeats or loses a row.
+  repeats or loses a row.  Its readers follow a log of its own files, so batch jobs
+  must not write to the same folder.
+* Streams that share the review table with batch jobs append every micro-batch once.
 * Complete-mode aggregates write each trigger's whole table to its own
   ``batch_id=N`` folder (overwritten if the batch is replayed); the current
   snapshot is the highest finished batch, also when it has no rows.  Of its own
@@ -21,6 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from bombsight.session import file_system
+from bombsight.sources.review_table import append_once
+
 BATCH_COLUMN = "batch_id"
 KEPT_SNAPSHOTS = 2
 
@@ -62,10 +67,17 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/{BATCH_COLUMN}={batch_id}"
 
 
-def _files(spark: SparkSession, path: str):
-    """The file system that holds ``path``, and the path as it takes it."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+def append_to_table(stream: DataFrame, table: str, staging: str, checkpoint: str,
+                    available_now: bool = True, processing_time: str | None = "3 seconds") -> StreamingQuery:
+    """Exactly-once append of a stream to a catalog table that batch jobs may append to as well.
+
+    ``staging`` and ``checkpoint`` belong together: a batch that runs again after a failure
+    finds what it has staged before.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_once(batch, table, _batch_folder(staging, batch_id))
+
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now, processing_time)
 
 
 def snapshot_batches(stream: DataFrame, path: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame] | None = None,
@@ -78,7 +90,7 @@ def snapshot_batches(stream: DataFrame, path: str, checkpoint: str, finish: Call
         out.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
         written.append(batch_id)
         while len(written) > KEPT_SNAPSHOTS:
-            files, old = _files(batch.sparkSession, _batch_folder(path, written.pop(0)))
+            files, old = file_system(batch.sparkSession, _batch_folder(path, written.pop(0)))
             files.delete(old, True)
 
     writer = stream.writeStream.outputMode("complete").foreachBatch(write)
@@ -97,7 +109,7 @@ def update_batches(stream: DataFrame, path: str, checkpoint: str, available_now:
 
 def latest_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     """The snapshot of the highest finished batch (empty when none was written)."""
-    files, root = _files(spark, path)
+    files, root = file_system(spark, path)
     folders = [f.getPath() for f in files.listStatus(root)] if files.exists(root) else []
     names = [f.getName() for f in folders if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
     finished = [int(n.partition("=")[2]) for n in names if n.startswith(f"{BATCH_COLUMN}=")]
