@@ -24,6 +24,7 @@ from bombsight.session import new_run_dir
 from bombsight.sources import messages as M
 from bombsight.sources import review_table as RT
 from bombsight.sources.tables import MESSAGE_SCHEMA, REVIEW_COLUMNS, read_table, review_index, review_messages
+from bombsight.streaming import arrivals as AR
 from bombsight.streaming import sinks as SK
 from bombsight.streaming import sources as SR
 
@@ -134,6 +135,22 @@ def shared_review_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).select(*REVIEW_COLUMNS)
 
 
+def arrival_surges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of arriving messages per game, with the late messages counted apart."""
+    run = new_run_dir(spark, "arrival-surges")
+    _await(AR.judge_arrivals(SR.read_review_stream(spark, data_dir), run))
+    _await(AR.watch_bursts(spark, run))
+    return AR.read_bursts(spark, run)
+
+
+def account_rate_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts on accounts that post many reviews within a day of arrival."""
+    run = new_run_dir(spark, "account-alerts")
+    _await(AR.judge_arrivals(SR.read_review_stream(spark, data_dir), run))
+    _await(AR.watch_accounts(spark, run))
+    return AR.read_alerts(spark, run)
+
+
 def start_relay(messages: DataFrame, enricher: E.Enricher, run: str, fmt: str = "kafka",
                 options: dict[str, str] | None = None, available_now: bool = True):
     """Enrich a stream of review messages and publish each as a JSON document.

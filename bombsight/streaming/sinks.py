@@ -43,6 +43,12 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
     return writer.start()
 
 
+def foreach_batch(stream: DataFrame, update: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append",
+                  available_now: bool = True, processing_time: str | None = "3 seconds") -> StreamingQuery:
+    """Call ``update`` with every micro-batch and its number; after a failure it may get the same batch again."""
+    return _start(stream.writeStream.outputMode(mode).foreachBatch(update), checkpoint, available_now, processing_time)
+
+
 def append_files(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
                  available_now: bool = True, processing_time: str | None = "3 seconds") -> StreamingQuery:
     """Exactly-once append of a stream to a Parquet folder."""
