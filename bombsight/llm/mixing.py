@@ -8,6 +8,7 @@ coordination between tasks.  The copies are then shuffled over the whole data se
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,20 +17,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SMOOTHING = 0.7
-MOST_REPEATS = 10_000
 
 
-def poisson_steps(rate: float) -> np.ndarray:
-    """The Poisson distribution function at 0, 1, 2, ... until it reaches 1 in double precision."""
-    if not 0 <= rate <= MOST_REPEATS:
-        raise ValueError(f"a source would be repeated {rate:g} times; its target weight does not fit its size")
-    k = np.arange(int(rate + 12 * np.sqrt(rate) + 40))
-    logs = k * np.log(rate) - rate - np.cumsum(np.log(np.maximum(k, 1))) if rate else np.where(k == 0, 0.0, -np.inf)
-    return np.minimum(np.cumsum(np.exp(logs)), 1.0)
+def poisson_steps(rate: float) -> tuple[int, np.ndarray]:
+    """The Poisson distribution function where it rises from 0 to 1 in double precision, and its first place there.
+
+    Its length grows with the square root of the rate.
+    """
+    spread = 12 * math.sqrt(rate) + 40
+    first = max(0, int(rate - spread))
+    k = np.arange(first, int(rate + spread))
+    factorials = math.lgamma(first + 1) + np.append(0.0, np.cumsum(np.log(k[1:])))
+    logs = k * np.log(rate) - rate - factorials if rate else np.where(k == 0, 0.0, -np.inf)
+    return first, np.minimum(np.cumsum(np.exp(logs)), 1.0)
 
 
 def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, epochs: float = 1.0) -> DataFrame:
-    """``mix_source``, ``rate`` and the steps of its Poisson distribution for every source.
+    """``mix_source``, ``rate`` and the steps of its Poisson distribution from ``first`` on, for every source.
 
     Sizes are characters over all documents.  Without ``weights`` a source's target weight
     is its size to the power 0.7, which lifts small sources; with them, sources that are not
@@ -50,9 +54,10 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, e
 
     def add_steps(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield frame.assign(steps=[poisson_steps(r) for r in frame["rate"]])
+            firsts, steps = zip(*map(poisson_steps, frame["rate"])) if len(frame) else ([], [])
+            yield frame.assign(first=firsts, steps=steps)
 
-    schema = "mix_source string, rate double, steps array<double>"
+    schema = "mix_source string, rate double, first bigint, steps array<double>"
     return weighed.select("mix_source", rate.alias("rate")).mapInPandas(add_steps, schema)
 
 
@@ -62,7 +67,7 @@ def mix_sources(
     """``docs`` repeated to the target weights and shuffled globally, with ``copy`` counting from 1.
 
     Needs doc_id, text and source; other columns are carried, one named ``copy`` is replaced.
-    A null source counts as the source ''.  Rows that repeat in the input share their number
+    However small a source is, it is repeated as often as its weight asks for.  A null source counts as the source ''.  Rows that repeat in the input share their number
     of copies.  The rates, one row per source, are written to ``folder``, a new shared one, so
     that their size is known when they are joined: few sources are broadcast, many are not.
     """
@@ -72,9 +77,8 @@ def mix_sources(
     docs = docs.drop("copy")
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
-    rows = docs.withColumns({"mix_source": source, "draw": draw}).join(rates, "mix_source")
-    times = F.size(F.filter("steps", lambda step: step <= F.col("draw")))
-    copies = rows.withColumn("times", times).where("times > 0").drop("steps", "rate", "draw", "mix_source")
-    copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).drop("times")
-    key = F.xxhash64(F.lit(seed + 1), "doc_id", "copy", F.length("text"))
-    return copies.withColumn("shuffle_key", key).repartition("shuffle_key").sortWithinPartitions("shuffle_key").drop("shuffle_key")
+    rows = docs.select(F.struct("*").alias("row"), source.alias("mix_source"), draw.alias("draw")).join(rates, "mix_source")
+    times = F.col("first") + F.size(F.filter("steps", lambda step: step <= F.col("draw")))
+    copies = rows.select("row", times.alias("times")).where("times > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("copy"))
+    keyed = copies.withColumn("key", F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy", F.length("row.text")))
+    return keyed.repartition("key").sortWithinPartitions("key").select("row.*", "copy")

@@ -20,7 +20,9 @@ from pyspark.sql import types as T
 from bombsight.llm.text_batches import WHITE_SPACE, Texts, segment_sums, windows, with_text_columns
 
 SYMBOLS = b"#*$%&|<>"
-TREES, SAMPLE_PER_TREE, CALIBRATION_ROWS = 256, 32, 20_000
+TREES, SAMPLE_PER_TREE = 256, 32
+#: Width of the scores that the threshold is chosen between.
+SCORE_BINS = 10_000
 
 _is_symbol = np.zeros(256, np.uint8)
 _is_symbol[list(SYMBOLS)] = 1
@@ -142,32 +144,30 @@ def _matrix(rows: DataFrame) -> np.ndarray:
     return np.array(rows.select(*rule_statistics()).collect(), np.float64).reshape(-1, len(rule_statistics()))
 
 
-def calibrate(scores: np.ndarray, good: np.ndarray, cost: float = 20.0, default: float = 0.6) -> float:
+def calibrate(scores: np.ndarray, good: np.ndarray, bad: np.ndarray, cost: float = 20.0, default: float = 0.6) -> float:
     """The score above which documents are rejected.
 
-    Maximises the share of labelled bad rows above it less ``cost`` times the share of good
-    ones, halfway to the next score.  Without rows of both labels it is ``default``.
+    ``good`` and ``bad`` count the labelled rows of each different score.  Maximises the share of
+    bad rows above it less ``cost`` times the share of good ones, halfway to the next score.
+    Without rows of both labels it is ``default``.
     """
-    if good.all() or not good.any():
+    if not good.sum() or not bad.sum():
         return default
-    order = np.argsort(-scores, kind="stable")
-    gain = np.cumsum(~good[order]) / (~good).sum() - cost * np.cumsum(good[order]) / good.sum()
+    order = np.argsort(-scores)
+    gain = np.cumsum(bad[order]) / bad.sum() - cost * np.cumsum(good[order]) / good.sum()
     ranked = np.append(scores[order], 0.0)
-    gain[ranked[:-1] == ranked[1:]] = -np.inf  # equal scores fall on the same side
     best = int(np.argmax(gain))
     return float("inf") if gain[best] <= 0 else float(ranked[best] + ranked[best + 1]) / 2
 
 
-def judge_by_rules(
-    docs: DataFrame, labels: DataFrame, folder: str, trees: int = TREES, calibration_rows: int = CALIBRATION_ROWS
-) -> DataFrame:
+def judge_by_rules(docs: DataFrame, labels: DataFrame, folder: str, trees: int = TREES) -> DataFrame:
     """doc_id, the counts, base_failed, anomaly (0 to 1) and kept for every document.
 
     Texts are read once; their counts are written to ``folder``, a new shared one, and all
     later steps read those.  The forest is fitted on ``trees`` times 32 documents that pass
-    the hard rules, the threshold on at most ``calibration_rows`` labelled ones (quality 1
-    is good); both are drawn by a hash of the row, so from the whole table and alike in
-    every run.  Null and empty texts have no words and fail.  Null labels are ignored, and
+    the hard rules, drawn by a hash of the row, so from the whole table and alike in every run.
+    The threshold is chosen from the scores of all labelled documents (quality 1 is good), counted
+    in narrow steps.  Null and empty texts have no words and fail.  Null labels are ignored, and
     repeated rows are judged each.
     """
     spark = docs.sparkSession
@@ -177,19 +177,20 @@ def judge_by_rules(
     passed = counts.where(~base_failed())
     order = F.xxhash64("doc_id", "word_chars", "n_words")
     sample = _matrix(passed.orderBy(order, "doc_id").limit(trees * SAMPLE_PER_TREE))
-    known = labels.where("quality is not null and doc_id is not null").select(F.col("doc_id").alias("labelled"), "quality")
-    chosen = known.orderBy(F.xxhash64("labelled"), "labelled").limit(calibration_rows)
-    marked = passed.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
-    rows = np.array(marked.select(*rule_statistics(), "quality").collect(), np.float64).reshape(-1, len(rule_statistics()) + 1)
     if not len(sample):
         return counts.select("*", F.lit(True).alias("base_failed"), F.lit(1.0).alias("anomaly"), F.lit(False).alias("kept"))
     forest = IsolationForest.fit(sample, trees)
-    threshold = calibrate(forest.score(rows[:, :-1]), rows[:, -1] == 1)
 
     @F.pandas_udf("double")
     def anomaly(*columns: pd.Series) -> pd.Series:
         return pd.Series(forest.score(np.stack(columns, 1).astype(np.float64)))
 
+    known = labels.where("quality is not null and doc_id is not null").select(F.col("doc_id").alias("labelled"), (F.col("quality") == 1).alias("good"))
+    marked = passed.join(known, F.col("doc_id") == F.col("labelled"))
+    step = F.floor(anomaly(*rule_statistics()) * SCORE_BINS)
+    steps = marked.groupBy(step.alias("step")).agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).collect()
+    found = np.array([(row["step"], row["good"], row["bad"]) for row in steps], np.float64).reshape(-1, 3).T
+    threshold = calibrate((found[0] + 0.5) / SCORE_BINS, found[1], found[2])
     return counts.select("*", base_failed().alias("base_failed"), anomaly(*rule_statistics()).alias("anomaly")).withColumn(
         "kept", ~F.col("base_failed") & (F.col("anomaly") <= threshold)
     )

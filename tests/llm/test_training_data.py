@@ -191,6 +191,26 @@ def test_mixing_reaches_the_target_shares(spark):
     assert mixing.mix_sources(docs.limit(0), new_run_dir(spark, "t")).count() == 0
 
 
+def test_a_tiny_source_is_repeated_as_often_as_its_weight_asks(spark):
+    """Columns are named like those that the mix works with."""
+    rows = [(1, "x", "tiny", "own", 1.5, [0.5])] + [(i, "y" * 100, "large", "own", 1.5, [0.5]) for i in range(2, 602)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_source string, rate double, steps array<double>")
+    mixed = mixing.mix_sources(docs, new_run_dir(spark, "t"), {"tiny": 1.0, "large": 1.0})
+    tiny = mixed.where("source = 'tiny'")
+    assert abs(tiny.count() - 30_000) < 6 * 30_000**0.5 and tiny.select("copy").distinct().count() == tiny.count()
+    assert mixed.columns == [*docs.columns, "copy"] and mixed.select(*docs.columns).distinct().count() <= len(rows)
+    for rate in (0.0, 0.3, 7.0, 1e4, 1e7):
+        first, steps = mixing.poisson_steps(rate)
+        assert steps[-1] > 1 - 1e-6 and abs(first + (1 - steps).sum() - rate) <= 1e-5 * max(1, rate)
+
+
+def test_the_rule_threshold_counts_every_label():
+    scores, good, bad = np.array([0.3, 0.5, 0.7, 0.9]), np.array([90, 9, 0, 1]), np.array([1, 2, 30, 67])
+    assert rules.calibrate(scores, good, bad, cost=5) == pytest.approx(0.6)
+    assert rules.calibrate(scores, good[::-1], bad, cost=5) == float("inf")
+    assert rules.calibrate(scores, good, 0 * bad, default=0.4) == 0.4
+
+
 def test_archives_round_trip(spark):
     body = "<p>" + "ä" * 600
     rows = [(1, "http://a/1", body), (2, "http://a/2", body), (3, None, None), (4, "http://a/ü\r\nx", "short"), (5, "u", "short")]
