@@ -8,14 +8,22 @@ distances to each language profile; the profiles are a small bounded table
 
 from __future__ import annotations
 
+import sys
+from collections import Counter
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bombsight.functions.plan import broadcast_if_small
-from bombsight.functions.wordlists import collect_small, word_set
+from bombsight.functions.wordlists import collect_small, small_or_none, word_set
 from bombsight.operators.ranking import top_k_per_group
+from bombsight.session import stored
+
+# Tasks get the code of this module itself, so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PROFILE_SIZE = 300
 UNDECIDED = "NC"
@@ -59,6 +67,34 @@ def _profile_maps(profiles: DataFrame) -> dict[str, dict[str, int]]:
     return out
 
 
+def own_profile(text: str, size: int) -> list[str]:
+    """The trigrams of a text from frequent to rare, ties by code point."""
+    counts = Counter(text[i : i + 3] for i in range(len(text) - 2))
+    return [gram for gram, _ in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:size]]
+
+
+def _nearest_by_join(reviews: DataFrame, profiles: DataFrame, size: int, review_col: str) -> DataFrame:
+    """``language`` and ``distance`` by joining the reviews' trigrams to the profiles.
+
+    Every trigram that a language has lowers its distance, so a language without any can only be
+    the nearest when all are; then the first code counts.
+    """
+    @F.pandas_udf("array<string>")
+    def ranked(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: own_profile(text, size) if text.strip(" ") else [])
+
+    rows = reviews.withColumn("_row", F.monotonically_increasing_id()).withColumn("_own", ranked(profile_text(F.col(review_col))))
+    rows = stored(rows, "review-trigrams")
+    grams = rows.select("_row", F.posexplode("_own").alias("_at", "ngram")).join(profiles.select("lang", "ngram", "rank"), "ngram")
+    saved = grams.groupBy("_row", "lang").agg(F.sum(size - F.abs(F.col("_at") + 1 - F.col("rank"))).alias("saved"))
+    best = saved.groupBy("_row").agg(F.min(F.struct((-F.col("saved")).alias("gain"), "lang")).alias("_best"))
+    first = profiles.agg(F.min("lang")).first()[0]
+    language = F.when(F.size("_own") > 0, F.coalesce("_best.lang", F.lit(first))).otherwise(UNDECIDED)
+    distance = F.when(F.size("_own") > 0, size * F.size("_own") + F.coalesce("_best.gain", F.lit(0)))
+    found = rows.join(best, "_row", "left").withColumn("language", language).withColumn("distance", distance.cast("bigint"))
+    return found.drop("_row", "_own", "_best")
+
+
 def detect_language_profiles(reviews: DataFrame, profiles: DataFrame, size: int = PROFILE_SIZE,
                              review_col: str = "review") -> DataFrame:
     """Add ``language`` (nearest profile) and ``distance`` (its rank distance).
@@ -68,27 +104,26 @@ def detect_language_profiles(reviews: DataFrame, profiles: DataFrame, size: int
     review's trigrams, ``size`` when the language lacks one.  The per-review
     count runs in an Arrow-batched pandas function: a review's trigram counts
     are a per-row dictionary that array functions can only build in quadratic
-    time.
+    time.  Profiles of many languages, too large for the tasks, are joined instead.
     """
-    maps = _profile_maps(profiles)
+    maps = small_or_none(_profile_maps, profiles)
+    if maps is None:
+        return _nearest_by_join(reviews, profiles, size, review_col)
     langs = sorted(maps)
 
     @F.pandas_udf(T.StructType([T.StructField("language", T.StringType()), T.StructField("distance", T.LongType())]))
     def nearest(texts: pd.Series) -> pd.DataFrame:
-        from collections import Counter
-
         out_lang, out_dist = [], []
         for t in texts:
             if not t.strip(" "):
                 out_lang.append(UNDECIDED)
                 out_dist.append(None)
                 continue
-            counts = Counter(t[i:i + 3] for i in range(len(t) - 2))
-            own = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:size]
+            own = own_profile(t, size)
             best = None
             for lang in langs:
                 ref = maps[lang]
-                d = sum(abs(r - ref[g]) if g in ref else size for r, (g, _) in enumerate(own, start=1))
+                d = sum(abs(r - ref[g]) if g in ref else size for r, g in enumerate(own, start=1))
                 if best is None or d < best[0]:
                     best = (d, lang)
             out_lang.append(best[1] if best else UNDECIDED)

@@ -45,3 +45,10 @@ def test_frequent_terms_are_found_with_near_counts(spark, sf001):
     least = sorted(exact.values())[-20] + 0.002 * total
     assert {t for t, n in exact.items() if n > least} <= found.keys()
     assert TM.approx_top_terms(reviews.limit(0), stops, 20).count() == 0
+
+
+def test_sample_does_not_depend_on_how_rows_are_stored(spark, sf001):
+    reviews = review_index(spark, sf001)
+    reviews = reviews.union(reviews)
+    samples = [sorted(map(repr, BD.sample_reviews(rows, 0.05).collect())) for rows in (reviews.coalesce(1), reviews.repartition(9))]
+    assert samples[0] == samples[1] and abs(len(samples[0]) - 0.05 * reviews.count()) < 60

@@ -74,3 +74,9 @@ def test_text_after_a_value_and_repeated_keys(spark):
     found = classify_messages(rows.withColumn("msg_ts", F.current_timestamp())).collect()
     reasons = {r["msg_offset"]: r["reason"] for r in found}
     assert reasons == {0: None, 1: "not_json", 2: "not_json", 3: "not_json", 4: "not_json", 5: "not_object", 6: "not_object"}
+
+
+def test_a_value_that_closes_the_list_around_it_is_rejected(spark):
+    review = '{"rating":7,"date":"x"}'
+    messages = _messages(spark, [review + ending for ending in (',"#end"]', "]", ',"#0"]', ",1]", "")])
+    assert [r.msg_offset for r in M.decode_reviews(messages).collect()] == [4]

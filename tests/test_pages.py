@@ -1,3 +1,4 @@
+import html
 import time
 
 from pyspark.sql import functions as F
@@ -129,3 +130,10 @@ def test_long_pages_take_time_in_proportion():
 
     seconds(1_000)
     assert min(seconds(40_000) for _ in range(3)) < 20 * min(seconds(5_000) for _ in range(3))
+
+
+def test_entities_decode_as_in_browsers(spark):
+    refs = ["&amp;lt;", "a&nbsp;b", "&check;&CounterClockwiseContourIntegral;", "&#146;&#x80;&#129;", "&copy 2024 &notit; &ampx", "&unknown; & &;", "&#8364;&#x1F600", "&NotEqualTilde;", "&#0;&#xD800;&#99999999;"]
+    table = spark.createDataFrame(list(enumerate(refs)), "n int, text string")
+    found = [row[0] for row in table.orderBy("n").select(H.decode_entities(table["text"])).collect()]
+    assert found == [html.unescape(ref) if "129" not in ref else "\u2019\u20ac\x81" for ref in refs]
