@@ -41,7 +41,7 @@ NAMED_ENTITIES = dict(html5) | {
     str(code): bytes([code]).decode("cp1252") for code in range(128, 160) if code not in (0x81, 0x8D, 0x8F, 0x90, 0x9D)
 }
 # Old names that also count without a semicolon, even with letters after them.
-BARE_ENTITIES = {name: text for name, text in html5.items() if not name.endswith(";")}
+BARE_ENTITY_RE = "^(?:" + "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)) + ")"
 ENTITY_RE = r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;?)"
 
 ROW = "tr"
@@ -156,9 +156,7 @@ def decode_entities(text: Column) -> Column:
     """Decode named and numeric character references as browsers do; unknown names stay."""
     pieces = F.split(text, ENTITY_RE, -1)
     refs = F.regexp_extract_all(text, F.lit(ENTITY_RE), 0)
-    # each table is one constant, not one per name
-    table, bare = (F.from_json(F.lit(json.dumps(names)), "map<string,string>") for names in (NAMED_ENTITIES, BARE_ENTITIES))
-    bare_lengths = sorted({len(name) for name in BARE_ENTITIES}, reverse=True)
+    table = F.from_json(F.lit(json.dumps(NAMED_ENTITIES)), "map<string,string>")  # one constant, not one per name
 
     def decode_one(ref):
         body = F.substring(ref, 2, F.length(ref))
@@ -168,14 +166,15 @@ def decode_entities(text: Column) -> Column:
         code = F.coalesce(hex_code, dec_code).try_cast("bigint")
         as_char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
         valid = code.isNotNull() & (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        numeric = F.when(code.between(128, 159), F.coalesce(F.try_element_at(table, code.cast("string")), as_char)).when(valid, as_char)
-        beginnings = [F.concat(F.try_element_at(bare, F.substring(body, 1, n)), F.substring(body, n + 1, F.length(body))) for n in bare_lengths]
-        named = F.coalesce(F.try_element_at(table, body), *beginnings, ref)
-        return F.when(body.startswith("#"), F.coalesce(numeric, F.lit("�"))).otherwise(named)
+        is_number = body.startswith("#")
+        bare = F.regexp_extract(body, BARE_ENTITY_RE, 0)
+        known = F.try_element_at(table, F.when(is_number, code.cast("string")).otherwise(body))
+        begun = F.concat(F.try_element_at(table, bare), F.substring(body, F.length(bare) + 1, F.length(body)))
+        return F.coalesce(known, F.when(~is_number, F.coalesce(begun, ref)).when(valid, as_char), F.lit("�"))
 
     decoded = F.transform(refs, decode_one)
     joined = F.zip_with(pieces, decoded, lambda p, d: F.concat(p, F.coalesce(d, F.lit(""))))
-    return F.when(text.isNotNull(), F.array_join(joined, ""))
+    return F.when(text.contains("&"), F.array_join(joined, "")).otherwise(text)
 
 
 def settle(df, label: str):
