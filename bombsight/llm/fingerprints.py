@@ -28,6 +28,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from bombsight.llm.text_batches import Texts, slices, windows
 
 EXACT_LANES, LIKENESS_LANES, WINDOW_WORDS = 8, 256, 3
+#: Text in one range of documents, so that a task stays as large however many documents there are.
+RANGE_CHARS = 16_000_000
 
 
 def _vectors(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +115,7 @@ def _in_ranges(docs: DataFrame, ranges: int) -> DataFrame:
     key = F.coalesce("doc_id", F.lit(-(1 << 63)))  # a null id comes last
     keyed = docs.select("doc_id", "text", key.alias("key"), key.cast("double").alias("at"))
     parts = F.lit([k / ranges for k in range(1, ranges)] or [0.5])
-    edges = keyed.select(F.percentile_approx("key", parts, 100 * ranges)).first()[0] or []
+    edges = keyed.select(F.percentile_approx("key", parts, 100 * ranges)).first()[0] or [0]  # any edge will do for an empty table
     splits = [-float("inf"), *sorted({float(e) for e in edges}), float("inf")]
     dealt = Bucketizer(splits=splits, inputCol="at", outputCol="range").transform(keyed)
     tops = {r[0]: r[1] for r in dealt.groupBy("range").agg(F.max("key")).collect()}
@@ -126,7 +128,7 @@ def _in_ranges(docs: DataFrame, ranges: int) -> DataFrame:
         dealt.join(F.broadcast(heads), "key", "left")
         .withColumn("place", F.explode(F.when(F.col("before").isNull(), places).otherwise(F.concat(places, copies))))
         .select("doc_id", "text", "key", "place.*")
-        .repartition("range")
+        .repartition(ranges, "range")
         .sortWithinPartitions("range", "closes", F.desc("key"), "text")
         .select("doc_id", "text", "closes")
     )
@@ -139,11 +141,14 @@ def fingerprint_edits(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     descending order of doc_id; after the last comes the first.  Null texts are empty.
     Rows with equal ids are ordered by text, null ids come last, repeated rows all stay,
     and a single document is its own successor.  Other columns are left out.  Texts are
-    shuffled once; ``ranges`` (by default four per shuffle partition) sets how finely.
+    shuffled once; ``ranges`` sets how finely, by default one for every 16 million characters
+    and four per core at least.
     """
-    conf = docs.sparkSession.conf
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    dealt = _in_ranges(docs, ranges or 4 * int(conf.get("spark.sql.shuffle.partitions")))
+    if ranges is None:
+        volume = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+        ranges = max(4 * docs.sparkSession.sparkContext.defaultParallelism, -(-volume // RANGE_CHARS))
+    dealt = _in_ranges(docs, ranges)
     schema = to_arrow_schema(EDIT_SCHEMA)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,10 +3,11 @@
 All steps are built-in column functions.  A text that has none of the words which every
 match of a template must contain is done after a plain substring search.  In the others,
 overlapping windows as long as a template are hashed: sixteen minima of a window's word
-shingles, each a band of its own, retrieve the templates that share one of them.  A window
-that covers a template holds it with a similarity above one half, so fewer than one in
-50,000 is missed.  Each hit is then verified by the exact share of the template's shingles,
-and by the words that tell a licence or version from its relatives, which must all be there.
+shingles, each a band of its own, are joined with those of the templates and so name the few
+that a window may hold.  A window that covers a template holds it with a similarity above one
+half, so fewer than one in 50,000 is missed.  Only the named ones are then verified, by the
+exact share of the template's shingles, and by the words that tell a licence or version from
+its relatives, which must all be there.
 """
 
 from __future__ import annotations
@@ -215,24 +216,23 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least:
     windows = F.concat(*[_windows(f"shingles_{size}", length) for size, length in lengths])
     rows = hashed.select("row", "doc_id", F.inline(windows))
 
-    shared = F.exists("window", lambda x: x.isin(known))
-    alike = F.exists(_minima(F.col("window")), lambda x: x.isin(sorted({value for t in loaded for value in t.minima})))
-    near = rows.where(shared & alike)  # without a common shingle there is no common minimum
-    contained = [_contained(t).alias("contained") for t in loaded]
-    checks = F.array(*[F.struct(F.lit(t.name).alias("license"), share) for t, share in zip(loaded, contained)])
-    matches = near.select("row", "doc_id", "first_word", F.inline(F.filter(checks, lambda c: c["contained"] >= least)))
+    near = rows.where(F.exists("window", lambda x: x.isin(known)))  # without a common shingle there is no common minimum
+    minima = F.array_distinct(_minima(F.col("window")))
+    banded = near.select("row", "doc_id", "first_word", "around", F.explode(minima).alias("minimum"))
+    named = banded.join(F.broadcast(_band_table(spark, loaded)), "minimum")
+    share = F.size(F.array_intersect("around", "shingles")) / F.size("shingles")
+    verified = named.where(F.size(F.array_except("exact", "around")) == 0).withColumn("contained", share)
+    matches = verified.where(F.col("contained") >= least)
     best = matches.groupBy("row", "doc_id", "license").agg(
         F.max("contained").alias("contained"), F.min("first_word").alias("first_word")
     )
     return best.drop("row")
 
 
-def _contained(t: Template) -> Column:
-    """The share of the template's shingles around a window, 0 where one that must occur is missing."""
-    share = F.size(F.array_intersect("around", F.lit(t.shingles))) / len(t.shingles)
-    if not t.exact:
-        return share
-    return F.when(F.size(F.array_except(F.lit(t.exact), "around")) == 0, share).otherwise(0.0)
+def _band_table(spark: SparkSession, templates: list[Template]) -> DataFrame:
+    """One row for each template and band minimum, with what verifies a match: 16 for a template at most."""
+    rows = [(minimum, t.name, t.shingles, t.exact) for t in templates for minimum in sorted(set(t.minima))]
+    return spark.createDataFrame(rows, "minimum long, license string, shingles array<long>, exact array<long>")
 
 
 def _windows(column: str, length: int) -> Column:

@@ -4,7 +4,8 @@ Tokenising is one pass over the documents with no shuffle.  Packing is bounded-s
 best-fit: a task keeps a fixed number of sequences open and looks them up by free space
 in a bitset, so the tightest sequence that still takes a piece is found with two bit
 operations.  Pieces arrive longest first, which lets short ones fill the gaps.  When the
-limit of open sequences is reached, the fullest one is closed.
+limit of open sequences is reached, the fullest one is closed.  Where documents were repeated
+on purpose, their copies can be kept in different sequences.
 """
 
 from __future__ import annotations
@@ -91,10 +92,18 @@ def tokenize(
 
 
 class BestFit:
-    """Open sequences of one task, keyed by free space."""
+    """Open sequences of one task, keyed by free space.
 
-    def __init__(self, capacity: int, most_open: int) -> None:
-        self.capacity, self.most_open = capacity, most_open
+    With ``apart`` above 0, sequences that took a document are held back until the next
+    document comes, so its other copies go elsewhere, if need be into new sequences.  When
+    ``apart`` sequences are held and no other fits, they are opened again: so many sequences
+    at most are begun only to keep copies apart.
+    """
+
+    def __init__(self, capacity: int, most_open: int, apart: int = 0) -> None:
+        self.capacity, self.most_open, self.apart = capacity, most_open, apart
+        self.held: list[tuple[int, int]] = []
+        self.document = None
         self.by_space: list[list[int]] = [[] for _ in range(capacity + 1)]
         self.spaces = 0  # bit s is set while a sequence with s free places is open
         self.open = self.begun = 0
@@ -106,10 +115,25 @@ class BestFit:
         self.open -= 1
         return sequence
 
-    def place(self, length: int) -> tuple[int, int]:
-        """The sequence that takes the piece and the place in it."""
+    def _keep(self, sequence: int, left: int) -> None:
+        if self.open == self.most_open:
+            self._take((self.spaces & -self.spaces).bit_length() - 1)  # the fullest closes
+        self.by_space[left].append(sequence)
+        self.spaces |= 1 << left
+        self.open += 1
+
+    def _release(self) -> None:
+        for sequence, left in self.held:
+            self._keep(sequence, left)
+        self.held.clear()
+
+    def place(self, length: int, document: int | None = None) -> tuple[int, int]:
+        """The sequence that takes the piece and the place in it; copies of a document must come in a row."""
         if not 0 < length <= self.capacity:
             raise ValueError(f"a piece of {length} tokens does not fit a sequence of {self.capacity}")
+        if self.held and (document != self.document or (len(self.held) >= self.apart and not self.spaces >> length)):
+            self._release()
+        self.document = document
         fitting = self.spaces >> length
         if fitting:
             space = length + (fitting & -fitting).bit_length() - 1
@@ -118,37 +142,49 @@ class BestFit:
             space, sequence = self.capacity, self.begun
             self.begun += 1
         left = space - length
-        if left:
-            if self.open == self.most_open:
-                self._take((self.spaces & -self.spaces).bit_length() - 1)  # the fullest closes
-            self.by_space[left].append(sequence)
-            self.spaces |= 1 << left
-            self.open += 1
+        if left >= length and self.apart and document is not None:
+            self.held.append((sequence, left))
+        elif left:
+            self._keep(sequence, left)
         return sequence, self.capacity - space
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, most_open: int = OPEN_SEQUENCES) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, most_open: int = OPEN_SEQUENCES, apart: int = 0
+) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, each in exactly one sequence, without gaps.
 
     Needs the columns doc_id, piece, start and length (1 to ``capacity``); others are
     carried, those named like the two new ones are replaced.  Rows are dealt to tasks by
     document and large shares are split, so a task packs many pieces whatever the file
     layout and no document or repeated row overloads one.  An empty table stays empty.
+
+    With ``apart``, equal rows are dealt to tasks in turn and a task keeps copies of a document
+    in different sequences, for which it begins at most that many more than it needs.
     """
     pieces = pieces.drop("sequence_id", "offset")
     schema = T.StructType(
         [*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
     )
-    names, lengths = [f.name for f in schema], pieces.columns.index("length")
+    names, lengths, ids = [f.name for f in schema], pieces.columns.index("length"), pieces.columns.index("doc_id")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fit, first = BestFit(capacity, most_open), TaskContext.get().partitionId() << 36
+        fit, first = BestFit(capacity, most_open, apart), TaskContext.get().partitionId() << 36
         for batch in batches:
-            places = [fit.place(n) for n in batch.column(lengths).to_pylist()]
+            places = [fit.place(*piece) for piece in zip(batch.column(lengths).to_pylist(), batch.column(ids).to_pylist())]
             found = np.array(places, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(found[:, 0] + first), pa.array(found[:, 1].copy())], names=names
             )
 
-    dealt = pieces.hint("rebalance", "doc_id")
+    dealt = pieces.hint("rebalance") if apart else pieces.hint("rebalance", "doc_id")
     return dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece", "start").mapInArrow(place, schema)
+
+
+def shuffle_sequences(packed: DataFrame, seed: int = 17) -> DataFrame:
+    """Packed pieces with whole sequences in random order, the pieces of each in a row by ``offset``.
+
+    The order is a hash of ``sequence_id``, so equal input gives equal order.
+    """
+    keyed = packed.withColumn("_order", F.xxhash64(F.lit(seed), "sequence_id")).hint("rebalance", "_order")
+    return keyed.sortWithinPartitions("_order", "sequence_id", "offset").drop("_order")

@@ -61,21 +61,22 @@ def term_sets(texts: Texts, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return hashes[new], np.searchsorted(owners[new], np.arange(len(texts) + 1))
 
 
-def choose_vocabulary(hashes: np.ndarray, toxic: np.ndarray, documents: np.ndarray, size: int, least: int) -> np.ndarray:
+def choose_vocabulary(terms: DataFrame, documents: tuple[int, int], size: int, least: int) -> np.ndarray:
     """Terms in at least ``least`` documents whose presence tells most about the label, sorted.
 
-    ``hashes`` has one entry for each document and term, ``documents`` the number of
+    ``terms`` has one row for each document's label and term, ``documents`` the number of
     documents without and with the label.  Terms rank by the difference of their shares in
-    the two, in standard errors, of which four are needed.
+    the two, in standard errors, of which four are needed.  They are counted where they lie;
+    only the ``size`` best are collected.
     """
-    terms, at, seen = np.unique(hashes, return_inverse=True, return_counts=True)
-    in_toxic = np.bincount(at, toxic, len(terms))
-    gap = np.abs(in_toxic / documents[1] - (seen - in_toxic) / documents[0])
-    share = seen / documents.sum()
-    error = np.sqrt((share * (1 - share)).clip(1e-9) * (1 / documents[1] + 1 / documents[0]))
-    contrast = np.where(seen >= least, gap / error, 0)
-    best = np.argsort(-contrast, kind="stable")[:size]
-    return np.sort(terms[best[contrast[best] >= 4]])
+    clean, toxic = documents
+    counts = terms.groupBy("term").agg(F.count("*").alias("seen"), F.sum("label").alias("in_toxic"))
+    gap = F.abs(F.col("in_toxic") / toxic - (F.col("seen") - F.col("in_toxic")) / clean)
+    share = F.col("seen") / (clean + toxic)
+    error = F.sqrt(F.greatest(share * (1 - share), F.lit(1e-9)) * (1 / toxic + 1 / clean))
+    ranked = counts.where(F.col("seen") >= least).select("term", (gap / error).alias("contrast")).where("contrast >= 4")
+    best = ranked.orderBy(F.desc("contrast"), "term").limit(size).collect()
+    return np.sort(np.array([r["term"] for r in best], np.int64).view(np.uint64))
 
 
 @dataclass
@@ -139,34 +140,43 @@ def fit_toxicity(
     """
     groups = np.unique(hash_words(identity_terms)) if identity_terms else np.zeros(0, np.uint64)
     rows, _ = training_rows(docs, labels, "toxic", per_label)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for part in slices(batch.column(1)):
-                hashes, bounds = term_sets(part, groups)
-                found = [hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(part)), batch.column(2).slice(at, len(part)), pa.array(found, pa.binary())],
-                    names=["labelled", "label", "terms"],
-                )
-                at += len(part)
-
-    encoded = sorted(rows.mapInArrow(encode, "labelled long, label int, terms binary").collect())
-    y = np.array([r["label"] for r in encoded], float)
-    if len(set(y.tolist())) < 2:
+    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    if len(sizes) < 2:
         return None
-    sets = [np.frombuffer(r["terms"], np.uint64) for r in encoded]
-    hashes, rows_ = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    del encoded, sets
-    seen = [(y == k).sum() for k in (0, 1)]
-    terms = choose_vocabulary(hashes, y[rows_], np.array(seen, float), VOCABULARY, LEAST_DOCUMENTS)
-    terms = np.union1d(terms, groups)
-    at = np.searchsorted(terms, hashes).clip(max=max(0, len(terms) - 1))
-    known = terms[at] == hashes if len(terms) else np.zeros(len(at), bool)
-    importance = np.where(y == 1, 1 / seen[1], 1 / seen[0])  # both labels weigh the same
+
+    def encode(vocabulary: np.ndarray | None):
+        """The terms of each document, or the places of those that are in the vocabulary."""
+
+        def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = 0
+                for part in slices(batch.column(1)):
+                    found, bounds = term_sets(part, groups)
+                    if vocabulary is not None:
+                        places = np.searchsorted(vocabulary, found).clip(max=len(vocabulary) - 1)
+                        known = vocabulary[places] == found
+                        found, bounds = places[known], np.append(0, np.cumsum(known))[bounds]
+                    lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found.view(np.int64)))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(at, len(part)), batch.column(2).slice(at, len(part)), lists],
+                        names=["labelled", "label", "terms"],
+                    )
+                    at += len(part)
+
+        return rows.mapInArrow(encode_batches, "labelled long, label int, terms array<long>")
+
+    listed = encode(None).select("label", F.explode("terms").alias("term"))
+    terms = np.union1d(choose_vocabulary(listed, (sizes[0], sizes[1]), VOCABULARY, LEAST_DOCUMENTS), groups)
+    if not len(terms):
+        return ToxicityModel(terms, np.zeros(0), float(np.log(sizes[1] / sizes[0])), groups)
+    packed = encode(terms).select("labelled", "label", "terms").toArrow().sort_by("labelled")
+    y = packed["label"].to_numpy().astype(float)
+    lists = packed["terms"].combine_chunks()
+    at = lists.flatten().to_numpy()
+    rows_ = np.repeat(np.arange(len(y)), lists.value_lengths().to_numpy())
+    importance = np.where(y == 1, 1 / sizes[1], 1 / sizes[0])  # both labels weigh the same
     weights, intercept = fit_weights(
-        at[known], rows_[known], y, importance, len(terms), np.searchsorted(terms, groups), swap_penalty
+        at, rows_, y, importance, len(terms), np.searchsorted(terms, groups), swap_penalty
     )
     return ToxicityModel(terms, weights, intercept, groups)
 

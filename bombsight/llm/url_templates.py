@@ -1,10 +1,12 @@
 """Filter page addresses by rules and, where none fits, by what is known of similar addresses.
 
-The addresses of a host form a tree of path segments.  Segments with digits become
-wildcards, and branches whose labelled addresses are bad about as often are merged.  What remains are templates such as ``example.org/news/*``.  A template is
-rejected when most of its labelled addresses are bad, after smoothing towards the branch
-that it split off from, so that a handful of labels decides nothing.  Where nothing splits
-off, the share is carried down unchanged, as the same labels must not count again.
+The addresses of a host form a tree of path segments.  A segment keeps a branch of its own
+where its labels clearly differ from those of its siblings, whatever it looks like.  All
+other siblings, such as numbers and dates, are alike and merge into one wildcard.  What
+remains are templates such as ``example.org/news/*``.  A template is rejected when most of
+its labelled addresses are bad, after smoothing towards the branch that it split off from,
+so that a handful of labels decides nothing.  Where nothing splits off, the share is carried
+down unchanged, as the same labels must not count again.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PRIOR_LABELS = 5.0
+#: A segment with fewer labels says too little to be told apart from its siblings.
+LEAST_LABELS = 3
 WORST_SHARE = 0.5
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -43,9 +47,9 @@ def rule_for(rules: list[tuple[str, str]]) -> tuple[Column, Column]:
 
 
 def _shape() -> Column:
-    """The path without empty segments, those with digits as wildcards."""
+    """The path without empty segments; a literal ``*`` is escaped, as it stands for a wildcard in templates."""
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    return F.array_join(F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s)), "/")
+    return F.replace(F.array_join(parts, "/"), F.lit("*"), F.lit("%2A"))
 
 
 def _smoothed(n: str, b: str, above: Column) -> Column:
@@ -56,8 +60,8 @@ def template_shares(addresses: DataFrame, folder: str) -> DataFrame:
     """The template and smoothed share of bad labels for every combination of host and shape.
 
     ``addresses`` has those columns and ``bad`` (1, 0 or null without a label).  They are
-    counted first, so all later steps see one row per combination, however many addresses a
-    host has.  The tree is followed level by level while labels can still tell branches
+    counted first, so all later steps see one row per combination, however often an address
+    repeats.  The tree is followed level by level while labels can still tell branches
     apart, and each level is written to ``folder``.
     """
     spark = addresses.sparkSession
@@ -100,7 +104,9 @@ def _next_level(tree: DataFrame, depth: int) -> DataFrame:
     pooled = F.col("all_b") / F.col("all_n")
     error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("own_n") + 1 / F.greatest(rest_n, F.lit(1))))
     gap = F.abs(F.col("own_b") / F.col("own_n") - rest_b / F.greatest(rest_n, F.lit(1)))
-    apart = children.join(above, "branch").where((rest_n > 0) & (gap > 2 * error)).select("branch", "segment", "own_n", "own_b")
+    apart = children.join(above, "branch").where(
+        (rest_n > 0) & (F.col("own_n") >= LEAST_LABELS) & (gap > 2 * error)
+    ).select("branch", "segment", "own_n", "own_b")
     gone = apart.groupBy("branch").agg(F.sum("own_n").alias("gone_n"), F.sum("own_b").alias("gone_b"))
     pools = above.join(gone, "branch", "left").select(
         "branch",
