@@ -20,6 +20,8 @@ LEAST_QUALITY = 0.3
 MOST_TOXICITY = 0.5
 #: Share of common word shingles, in a hundred, from which texts are near copies.
 NEAR_COPY_PERCENT = 80
+#: Sequences that a packing task may begin only to keep repeats of a document apart, of some 8,000.
+SPARE_SEQUENCES = 64
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +67,11 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of all documents with their places in training sequences."""
-    return packing.pack(packing.tokenize(docs))
+    """Token ids of all documents with their places in training sequences, in random order.
+
+    Repeats of a document go to different sequences.
+    """
+    return packing.shuffle_sequences(packing.pack(packing.tokenize(docs), apart=SPARE_SEQUENCES))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
