@@ -11,9 +11,13 @@ down unchanged, as the same labels must not count again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bombsight.functions.plan import broadcast_if_small
+
 PRIOR_LABELS = 5.0
 #: A segment with fewer labels says too little to be told apart from its siblings.
 LEAST_LABELS = 3
@@ -79,17 +83,18 @@ def template_shares(addresses: DataFrame, folder: str) -> DataFrame:
     tree = stored(tree.withColumns({"branch": F.col("host"), "open": F.lit(True)}), "level-0")
     levels = 1
     while not tree.where("open").isEmpty():
-        tree = stored(_next_level(tree.where("open"), levels - 1), f"level-{levels}")
+        tree = stored(_next_level(tree.where("open"), levels - 1, stored), f"level-{levels}")
         levels += 1
     done = spark.read.parquet(*[f"{folder}/level-{k}" for k in range(levels)]).where("not open")
     return done.select("host", "shape", F.col("branch").alias("template"), "share")
 
 
-def _next_level(tree: DataFrame, depth: int) -> DataFrame:
+def _next_level(tree: DataFrame, depth: int, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``tree`` with branches one segment longer; those that labels cannot divide are completed.
 
     A branch can be divided while it has good and bad labels on different shapes.  The end of
-    a path counts as a segment of its own.
+    a path counts as a segment of its own.  What the labels decide is stored and, while it is
+    small, broadcast, so the addresses of a large host stay where they are.
     """
     parts = F.split("shape", "/")
     rows = tree.withColumn("segment", F.coalesce(F.get(parts, F.lit(depth)), F.lit("")))
@@ -114,6 +119,8 @@ def _next_level(tree: DataFrame, depth: int) -> DataFrame:
         (F.col("all_b") - F.coalesce("gone_b", F.lit(0))).alias("pool_b"),
         F.col("gone_n").isNotNull().alias("splits"),
     )
+    pools = broadcast_if_small(stored(pools, f"pools-{depth}"))
+    apart = broadcast_if_small(stored(apart, f"apart-{depth}"))
 
     divided, alone, ended = F.col("pool_n").isNotNull(), F.col("own_n").isNotNull(), F.col("segment") == ""
     left = F.when(F.col("shape") == "", 0).otherwise(F.size(parts) - depth)
