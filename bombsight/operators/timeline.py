@@ -205,6 +205,34 @@ def bomb_spread(reviews: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
     return per_day.withColumn("share_new", F.col("n_low_new") / F.col("n_low"))
 
 
+def verdict_changes(before: DataFrame, after: DataFrame, games: DataFrame, rule: BombRule = DEFAULT_RULE) -> DataFrame:
+    """What a change of the stored reviews did to the verdict on each of ``games``.
+
+    ``before`` and ``after`` are the reviews on either side of the change.  One row per
+    distinct game: its number of reviews and adjusted rating in both, and how many of its
+    days became flagged or are flagged no more.  A game without reviews counts 0 and has no
+    rating.
+    """
+    touched = games.select("game").distinct()
+    sides = []
+    for reviews, side in ((before, "before"), (after, "after")):
+        scores = flag_days(daily_stats(reviews.join(touched, "game", "left_semi"), with_null_dates=True), rule)
+        sides.append(scores.where("flagged").select("game", "date", F.lit(side).alias("side")))
+        touched = touched.join(
+            game_scores(reviews, rule).select(
+                "game", F.col("n_reviews").alias(f"n_{side}"), F.col("adjusted_rating").alias(f"adjusted_{side}")
+            ), "game", "left",
+        )
+    days = sides[0].unionByName(sides[1]).groupBy("game", "date").agg(F.min("side").alias("one"), F.max("side").alias("other"))
+    changed = days.where("one = other").groupBy("game").agg(
+        F.count_if(F.col("one") == "after").alias("n_flags_new"), F.count_if(F.col("one") == "before").alias("n_flags_gone")
+    )
+    counts = ["n_before", "n_after", "n_flags_new", "n_flags_gone"]
+    return touched.join(changed, "game", "left").fillna(0, counts).select(
+        "game", "n_before", "n_after", "adjusted_before", "adjusted_after", "n_flags_new", "n_flags_gone"
+    )
+
+
 def launch_slice(reviews: DataFrame, days: int = 1) -> DataFrame:
     """Each game's rows dated within ``days`` of its first review date."""
     first = reviews.where(F.col("date").isNotNull()).groupBy("game").agg(F.min("date").alias("_first"))

@@ -449,6 +449,19 @@ def merge_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return RT.read_reviews(spark, path)
 
 
+def verdict_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the topic into the stored reviews changes in the verdict on each game it touches.
+
+    Unusable messages are quarantined and the merged reviews are written as a table.
+    """
+    fresh = _enrich_and_store(spark, data_dir, "verdict-changes")[0]
+    stored_reviews = review_index(spark, data_dir)
+    path = new_run_dir(spark, "verdict-changes") + "/reviews"
+    RT.write_reviews(RT.merge_reviews(stored_reviews, fresh), path)
+    before = RT.merge_reviews(stored_reviews, fresh.where("false"))
+    return TL.verdict_changes(before, RT.read_reviews(spark, path), fresh)
+
+
 # --- pages to reviews ---------------------------------------------------------------
 
 COLLECTED_COLUMNS = ["game", "platform", "page", "pos", "name", "date", "rating", "review"]
