@@ -115,3 +115,26 @@ def test_a_query_keeps_its_last_two_snapshots(spark):
     SK.snapshot_batches(stream, f"{out}/counts", f"{out}/checkpoint").awaitTermination()
     assert len([f for f in os.listdir(f"{out}/counts") if f.startswith("batch_id=")]) == 2
     assert {tuple(r) for r in SK.latest_snapshot(spark, f"{out}/counts", stream.schema).collect()} == {(i, 4) for i in range(5)}
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, sf0001):
+    """A copy of the tables whose stream inputs lie in 40 files each."""
+    folder = tempfile.mkdtemp(prefix="bombsight-many-")
+    for name in ["review_index", "review_messages"]:
+        read_table(spark, sf0001, name).repartition(40).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for name in ["language_markers", "lexicon_base", "lexicon_overrides", "stop_words"]:
+        read_table(spark, sf0001, name).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    SJ.stream_top_terms_job,
+])
+def test_a_backlog_of_many_files_is_taken_in_few_batches(spark, many_files, monkeypatch, job):
+    run = tempfile.mkdtemp(prefix="bombsight-run-")
+    monkeypatch.setattr(SJ, "new_run_dir", lambda *_: run)
+    job(spark, many_files)
+    batches = [len([n for n in os.listdir(os.path.join(run, d, "commits")) if n.isdigit()])
+               for d in os.listdir(run) if d.startswith("checkpoint")]
+    assert batches and all(2 <= n < 8 for n in batches)
