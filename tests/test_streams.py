@@ -137,6 +137,7 @@ def many_files(spark, sf0001):
     SJ.stream_label_breakdown_job,
     SJ.write_snapshot_job,
     SJ.stream_dedupe_reviews_job,
+    SJ.stream_daily_timeline_job,
 ])
 def test_a_backlog_of_many_files_is_taken_in_few_batches(spark, many_files, monkeypatch, job):
     run = tempfile.mkdtemp(prefix="bombsight-run-")
