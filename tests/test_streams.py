@@ -138,6 +138,7 @@ def many_files(spark, sf0001):
     SJ.write_snapshot_job,
     SJ.stream_dedupe_reviews_job,
     SJ.stream_daily_timeline_job,
+    SJ.relay_documents_job,
 ])
 def test_a_backlog_of_many_files_is_taken_in_few_batches(spark, many_files, monkeypatch, job):
     run = tempfile.mkdtemp(prefix="bombsight-run-")
