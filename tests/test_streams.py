@@ -130,6 +130,7 @@ def many_files(spark, sf0001):
 
 @pytest.mark.parametrize("job", [
     SJ.stream_top_terms_job,
+    SJ.stream_enrich_job,
     SJ.stream_word_count_job,
     SJ.stream_review_counts_job,
     SJ.stream_term_counts_job,
