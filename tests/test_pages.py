@@ -1,6 +1,8 @@
 import html
 import time
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from bombsight.functions import html as H
@@ -137,3 +139,16 @@ def test_entities_decode_as_in_browsers(spark):
     table = spark.createDataFrame(list(enumerate(refs)), "n int, text string")
     found = [row[0] for row in table.orderBy("n").select(H.decode_entities(table["text"])).collect()]
     assert found == [html.unescape(ref) if "129" not in ref else "\u2019\u20ac\x81" for ref in refs]
+
+
+def test_memory_for_elements_does_not_grow_with_the_number_of_pages():
+    def peak(n_pages):
+        pages = pa.array([REVIEW_PAGE] * n_pages)
+        tracemalloc.start()
+        found = H.list_elements(pages, ("div",), H.tag_pattern(("div",), True))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert len(found) == n_pages and found[0] == found[n_pages - 1]
+        return most
+
+    assert peak(2_000) < 2 * peak(100)
