@@ -19,6 +19,7 @@ def _one(spark, expr, value, ddl="x string"):
     [
         ("Jun 9, 2020", datetime.date(2020, 6, 9)), ("jun 09, 2020", datetime.date(2020, 6, 9)),
         ("Jun  9, 2020", datetime.date(2020, 6, 9)), (" JUN 9, 2020\t", datetime.date(2020, 6, 9)),
+        ("\u00a0Jun\u2003 9,\n2020\r\n", datetime.date(2020, 6, 9)), ("Jun 9, 2020\nx", None), ("Jun9, 2020", None),
         ("Feb 30, 2020", None), ("June 9, 2020", None), ("2020-06-19", None), ("", None), (None, None),
     ],
 )
@@ -45,6 +46,15 @@ def test_language_vote(spark, text, expected):
     assert _one(spark, lambda c: E.language_vote(letter_tokens(c), MARKERS), text) == expected
 
 
+def test_language_vote_over_a_marker_table(spark):
+    """A word may mark several languages, and repeats count."""
+    markers = spark.createDataFrame([(k, w) for k, ws in MARKERS.items() for w in ws] + [(None, "xyz")], "lang string, word string")
+    texts = ["the IS is el", "el is the y y", "is", "xyz", "", None]
+    reviews = spark.createDataFrame(list(enumerate(texts)), "i int, review string")
+    found = {r.i: r.language for r in E.detect_language(reviews, markers).collect()}
+    assert found == {0: "en", 1: "es", 2: "en", 3: "NC", 4: "NC", 5: "NC"}
+
+
 def _score(spark, text, lexicon):
     df = spark.createDataFrame([(text,)], "x string")
     df = df.withColumn("t", E.score_tokens(F.col("x")))
@@ -104,3 +114,12 @@ def test_enrich_reviews_end_to_end(spark):
     assert (rows[2].sentiment, rows[2].validity, rows[2].date, rows[2].review) == ("negative", "troll", None, "the game is awful ")
     assert (rows[3].language, rows[3].sentiment, rows[3].compound) == ("es", "NIE", None)
     assert (rows[4].language, rows[4].sentiment, rows[4].review) == ("NC", "NIE", "")
+
+
+def test_each_text_is_scored_and_voted_on_once(spark):
+    """Spark repeats an expression for each use of its value inside a condition."""
+    markers = spark.createDataFrame([("en", "the"), ("es", "el")], "lang string, word string")
+    lexicon = spark.createDataFrame([("good", 1.9), ("awful", -2.0)], "term string, valence double")
+    raw = spark.createDataFrame([], "msg_offset long, review_id long, game string, name string, date string, rating long, review string, platform string")
+    plan = E.enrich_reviews(raw, markers, lexicon, lexicon.limit(0))._jdf.queryExecution().analyzed().toString()
+    assert (plan.count("aggregate("), plan.count("array_min("), plan.count("try_to_date(")) == (1, 1, 1)
